@@ -13,8 +13,14 @@ def _col(c: Column | str) -> Column:
 
 
 def round_half_even(c: Column | str, places: int = 0) -> Column:
-    """Round half to even ("banker's rounding"); ``round`` in Spark is half-up."""
-    return F.bround(_col(c), places)
+    """Round half to even ("banker's rounding"); ``round`` in Spark is half-up.
+
+    The value is first settled to ``places + 6`` decimals, so that a double
+    which misses an exact tie only by binary representation error (such as
+    102937.97499999999 for 4 x 302.75875 x 85) is treated as the tie it
+    stands for.
+    """
+    return F.bround(F.bround(_col(c), places + 6), places)
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
@@ -43,10 +49,15 @@ def hash_fraction(seed: int, *cols: Column | str) -> Column:
     return top / F.lit(float(16**12))
 
 
-def hash_slot(c: Column | str, buckets: int) -> Column:
-    """A stable bucket in [0, buckets) from the md5 digest of a column's text."""
+def hash_slot(c: Column | str, buckets: int | Column) -> Column:
+    """A stable bucket in [0, buckets) from the md5 digest of a column's text.
+
+    The first 32 bits of the digest, read as a non-negative number, modulo
+    ``buckets`` (a number or a column).
+    """
     digest = F.conv(F.substring(F.md5(_col(c).cast("string")), 1, 8), 16, 10).cast("long")
-    return F.pmod(digest, F.lit(buckets)).cast("int")
+    n = buckets if isinstance(buckets, Column) else F.lit(buckets)
+    return F.pmod(digest, n).cast("int")
 
 
 def broadcast_checked(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
