@@ -7,6 +7,7 @@ so it stays inside whole-stage code generation.
 from shopsight.functions.columns import (
     attach_scalars,
     broadcast_checked,
+    distributed_row_number,
     hash_fraction,
     hash_slot,
     round_half_even,
@@ -17,6 +18,7 @@ from shopsight.functions.columns import (
 __all__ = [
     "attach_scalars",
     "broadcast_checked",
+    "distributed_row_number",
     "hash_fraction",
     "hash_slot",
     "round_half_even",

@@ -72,6 +72,29 @@ def broadcast_checked(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def distributed_row_number(df: DataFrame, order: list[Column], buckets: int = 64) -> DataFrame:
+    """Add ``row_number`` (1-based) in the total order ``order``, without a global window.
+
+    Rows are range-partitioned by the order into ``buckets`` slices, numbered
+    within their slice, and shifted by the sizes of all earlier slices (a
+    ``buckets``-row table).  ``order`` must be a total order (include a key
+    as the last tie-breaker) so that the numbering is deterministic.
+    """
+    from pyspark.sql import Window
+
+    ranged = df.repartitionByRange(buckets, *order).withColumn("_b", F.spark_partition_id())
+    sizes = ranged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_b").orderBy(*order))
+    return (
+        ranged.withColumn("_local", local)
+        .join(F.broadcast(offsets), "_b")
+        .withColumn("row_number", F.col("_local") + F.col("_off"))
+        .drop("_b", "_local", "_off")
+    )
+
+
 def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate (a fitted scalar) to every row.
 
