@@ -102,3 +102,23 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     broadcast is a single row and the join multiplies nothing.
     """
     return df.join(F.broadcast(scalars), how="cross")
+
+
+def right_size(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
+    """Repartition ``df`` to about one partition per ``rows_per_partition`` rows.
+
+    Iterative algorithms (k-means, model fitting) run one job per
+    iteration; on small inputs a task per default shuffle partition costs
+    more in scheduling than in work, and on large inputs too few partitions
+    starve the cluster.  The row count is one cheap aggregate.
+    """
+    import math
+
+    n = df.count()
+    target = max(1, math.ceil(n / rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if target < current:
+        return df.coalesce(target)
+    if target > current:
+        return df.repartition(target)
+    return df

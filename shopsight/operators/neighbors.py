@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsight.operators.prepare import zscore
+from shopsight.session import ship_package
 
 DEFAULT_BLOCK_ROWS = 2000
 _SLICE = 256
@@ -55,6 +56,7 @@ def block_join(
     count, not row count, copies), and the pair ``(i, j)`` of blocks is
     processed by one grouped task.
     """
+    ship_package(left.sparkSession)
     n_left, n_right = left.count(), right.count()
     bl, br = _blocks(n_left, block_rows), _blocks(n_right, block_rows)
     lb = left.withColumn("_bi", F.pmod(F.xxhash64(key), F.lit(bl))).withColumn(

@@ -307,10 +307,24 @@ class EncoderStats:
 
     @property
     def feature_names(self) -> list[str]:
-        names = list(SCALED_FEATURES) + list(UNSCALED_FEATURES)
+        return [name for name, _, _ in self.indicator_plan()]
+
+    def indicator_plan(self) -> list[tuple[str, str | None, str | None]]:
+        """(feature name, source column, level) in feature order.
+
+        Column names are compared ignoring case, as Spark resolves them, so a
+        level that differs from another only in case gets a numbered suffix.
+        """
+        plan: list[tuple[str, str | None, str | None]] = [(n, None, None) for n in SCALED_FEATURES + UNSCALED_FEATURES]
+        seen = {n.lower() for n, _, _ in plan}
         for c, prefix in INDICATOR_COLUMNS.items():
-            names += [f"{prefix}_{v}" for v in self.vocabularies.get(c, [])[1:]]
-        return names
+            for v in self.vocabularies.get(c, [])[1:]:
+                name, i = f"{prefix}_{v}", 2
+                while name.lower() in seen:
+                    name, i = f"{prefix}_{v}_{i}", i + 1
+                seen.add(name.lower())
+                plan.append((name, c, v))
+        return plan
 
     def to_json(self) -> str:
         return json.dumps(dataclasses.asdict(self), sort_keys=True)
@@ -374,9 +388,9 @@ def apply_encoder(prepared: DataFrame, enc: EncoderStats, keep: Sequence[str] =
     cols["Gender"] = label_index("Gender", enc.gender_levels)
     cols["Complain"] = F.col("Complain").cast("double")
     cols["HighComplaintRisk"] = F.col("HighComplaintRisk").cast("double")
-    for c, prefix in INDICATOR_COLUMNS.items():
-        for name, expr in indicators(c, prefix, enc.vocabularies.get(c, [])).items():
-            cols[name] = expr.cast("double")
+    for name, c, v in enc.indicator_plan():
+        if c is not None:
+            cols[name] = F.col(c).eqNullSafe(F.lit(v)).cast("double")
     kept = [F.col(k) for k in keep if k in prepared.columns]
     return prepared.select(*kept, *[cols[n].alias(n) for n in enc.feature_names])
 

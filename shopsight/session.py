@@ -52,6 +52,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Operators that run Python inside tasks (grouped pandas functions) need
+    the package on every executor.  When it is not installed there, a zip
+    of the package is added with ``addPyFile``, which Spark distributes to
+    the executors itself.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(here)
+    folder = tempfile.mkdtemp(prefix="shopsight-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "shopsight"), "zip", root_dir=root, base_dir="shopsight")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder path below the shared checkpoint root."""
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
