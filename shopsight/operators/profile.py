@@ -65,10 +65,79 @@ def outlier_profile(filled: DataFrame, fences: dict) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair of columns, diagonal included, in one pass.
-
-    Each unordered pair is aggregated once over rows where both are
-    non-null; r is null when either column is constant there.
+    """Pearson r for every ordered pair of columns, diagonal included.
+
+    r is taken over the rows where both columns are non-null (pairwise
+    complete) and is null when either column is constant there.  One pass
+    computes column means; a second pass has every partition reduce its
+    rows to the d x d co-moment sums (numpy on Arrow batches, shifted by
+    those means for numerical stability), and the sums are added up by a
+    keyed aggregate.  Only d x d numbers reach the driver, whatever the row
+    count.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from shopsight.session import ship_package
+
+    ship_package(df.sparkSession)
+    cols = list(columns)
+    d = len(cols)
+    means_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([means_row[f"m{i}"] or 0.0 for i in range(d)], dtype=float)
+    names = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+
+    def moments(it):
+        acc = {k: np.zeros((d, d)) for k in names}
+        for pdf in it:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan) - shift
+            m = (~np.isnan(x)).astype(float)
+            x0 = np.where(m > 0, x, 0.0)
+            acc["n"] += m.T @ m
+            acc["sx"] += x0.T @ m
+            acc["sy"] += m.T @ x0
+            acc["sxx"] += (x0 * x0).T @ m
+            acc["syy"] += m.T @ (x0 * x0)
+            acc["sxy"] += x0.T @ x0
+        yield pd.DataFrame({k: [acc[k].ravel().tolist()] for k in names})
+
+    schema = ", ".join(f"{k} array<double>" for k in names)
+    parts = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInPandas(moments, schema)
+    summed = (
+        parts.select(F.posexplode(F.arrays_zip(*names)).alias("pos", "v"))
+        .groupBy("pos")
+        .agg(*[F.sum(F.col("v")[k]).alias(k) for k in names])
+        .collect()
+    )
+    tot = {k: np.zeros(d * d) for k in names}
+    for r in summed:
+        for k in names:
+            tot[k][r["pos"]] = r[k]
+    n = tot["n"]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cov = n * tot["sxy"] - tot["sx"] * tot["sy"]
+        vx = n * tot["sxx"] - tot["sx"] ** 2
+        vy = n * tot["syy"] - tot["sy"] ** 2
+        r = cov / np.sqrt(vx * vy)
+    rows = []
+    for i, x in enumerate(cols):
+        for j, y in enumerate(cols):
+            k = i * d + j
+            ok = n[k] >= 2 and vx[k] > 0 and vy[k] > 0 and np.isfinite(r[k])
+            # 12 decimals: identical columns get identical r despite summation order.
+            rows.append((x, y, round(float(min(1.0, max(-1.0, r[k]))), 12) if ok else None))
+    # Symmetrise exactly: r(x, y) and r(y, x) come from the same sums.
+    fixed = {}
+    for x, y, v in rows:
+        fixed[(x, y)] = v if (y, x) not in fixed else fixed[(y, x)]
+    return df.sparkSession.createDataFrame([(x, y, fixed[(x, y)]) for x, y, _ in rows], "x string, y string, r double")
+
+
+def correlation_matrix_sql_aggregates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same matrix from Spark's ``corr`` aggregate, one per unordered pair.
+
+    Exact two-pass statistics in the JVM; kept for small column counts and
+    as a cross-check of ``correlation_matrix``.
     """
     aggs = []
     pairs = []
