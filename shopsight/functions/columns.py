@@ -72,7 +72,14 @@ def broadcast_checked(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def distributed_row_number(df: DataFrame, order: list[Column], buckets: int = 64) -> DataFrame:
+def range_buckets(df: DataFrame, rows_per_bucket: int = 1_000_000, max_buckets: int = 4096) -> int:
+    """A bucket count for range partitioning: about one per ``rows_per_bucket`` rows."""
+    import math
+
+    return max(1, min(max_buckets, math.ceil(df.count() / rows_per_bucket)))
+
+
+def distributed_row_number(df: DataFrame, order: list[Column], buckets: int | None = None) -> DataFrame:
     """Add ``row_number`` (1-based) in the total order ``order``, without a global window.
 
     Rows are range-partitioned by the order into ``buckets`` slices, numbered
@@ -82,6 +89,7 @@ def distributed_row_number(df: DataFrame, order: list[Column], buckets: int = 64
     """
     from pyspark.sql import Window
 
+    buckets = buckets or range_buckets(df)
     ranged = df.repartitionByRange(buckets, *order).withColumn("_b", F.spark_partition_id())
     sizes = ranged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

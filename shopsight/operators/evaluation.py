@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions import attach_scalars, distributed_row_number, round_half_even
+from shopsight.functions.columns import range_buckets
 
 
 def _ratio(num, den):
@@ -113,7 +114,7 @@ def score_counts(df: DataFrame, label: str, score: str, keys: Sequence[str] = ()
     )
 
 
-def cumulative_from_top(counts: DataFrame, buckets: int = 64) -> DataFrame:
+def cumulative_from_top(counts: DataFrame, buckets: int | None = None) -> DataFrame:
     """Running totals of pos/neg over scores in descending order, without a global window.
 
     Distinct scores are range-partitioned into ``buckets`` slices; each slice
@@ -121,6 +122,7 @@ def cumulative_from_top(counts: DataFrame, buckets: int = 64) -> DataFrame:
     ``buckets``-row table).  Adds ``cum_pos``, ``cum_neg`` and the ordinal
     ``idx`` of each score counted from the top (1-based).
     """
+    buckets = buckets or range_buckets(counts)
     ranged = counts.repartitionByRange(buckets, F.desc("score")).withColumn("_b", F.spark_partition_id())
     totals = ranged.groupBy("_b").agg(
         F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"), F.count(F.lit(1)).alias("_bc")
@@ -156,7 +158,7 @@ def roc_curve(df: DataFrame, label: str = "Churn", score: str = "probability", d
     last score points stay.  Rates are null when a class is absent.
     """
     counts = score_counts(df, label, score)
-    cum = cumulative_from_top(counts)
+    cum = cumulative_from_top(counts).cache()  # read three times below
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("K"))
     pts = attach_scalars(cum, totals)
     if drop_intermediate:

@@ -151,13 +151,21 @@ def feature_importance_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the selected model, reload it, and score the test rows with both."""
+    """Save the selected model, reload it, and score the test rows with both.
+
+    The selected model comes from the churn training job (trained first if
+    none is saved yet); it is written to a second folder, overwriting, and
+    read back by a fresh loader.
+    """
+    model = load_or_train(spark, data_dir)
     path = default_model_dir(spark, data_dir) + "-roundtrip"
-    data = training_data(spark, data_dir)
-    table, model = train_and_select(spark, data_dir, path)
+    model.save(path)
     reloaded = churn.ChurnModel.load(spark, path)
-    before = model.probability(data.test).select("CustomerID", F.col("probability").alias("before"))
-    after = reloaded.probability(data.test).select("CustomerID", F.col("probability").alias("after"))
+    prepared = snap.prepared_table(spark, data_dir)
+    test_rows = churn.stratified_split(prepared, seed=SEED).filter(F.col("split") == "test")
+    test = churn.encoded_features(test_rows, model.encoder).cache()
+    before = model.probability(test).select("CustomerID", F.col("probability").alias("before"))
+    after = reloaded.probability(test).select("CustomerID", F.col("probability").alias("after"))
     return before.join(after, "CustomerID")
 
 

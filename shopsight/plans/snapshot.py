@@ -59,7 +59,8 @@ class PreparedSnapshot:
 
 def prepare_snapshot(spark: SparkSession, data_dir: str) -> PreparedSnapshot:
     enriched = load_snapshot(spark, data_dir)
-    deduped = prepare.dedupe_customers(enriched)
+    # Read by both fitting passes and by the projection: keep it.
+    deduped = prepare.dedupe_customers(enriched).cache()
     stats = prepare.fit_prep_stats(deduped)
     return PreparedSnapshot(enriched, deduped, stats, prepare.apply_prep(deduped, stats))
 

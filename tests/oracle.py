@@ -33,9 +33,9 @@ def _norm(v, places: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), places)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -48,11 +48,29 @@ def _norm(v, places: int):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Sort on coarse values so that last-digit float differences keep rows aligned.
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, 3)
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, places: int = 6) -> int:
-    """Assert the Spark DataFrame and the SQL give the same multiset of rows."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, data_dir: str, sql: str, places: int = 9) -> int:
+    """Assert the Spark DataFrame and the SQL give the same multiset of rows.
+
+    Doubles are compared with a relative tolerance of 1e-9: two engines may
+    add the same values in a different order.
+    """
     cols, expected = duckdb_rows(data_dir, sql)
     assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
     got = [tuple(_norm(v, places) for v in r) for r in spark_df.collect()]
@@ -60,6 +78,6 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, places: int = 6) -> int:
     got.sort(key=_key)
     exp.sort(key=_key)
     assert len(got) == len(exp), (len(got), len(exp))
-    bad = [(g, e) for g, e in zip(got, exp) if g != e]
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
     assert not bad, bad[:5]
     return len(got)
