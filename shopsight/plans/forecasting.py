@@ -30,7 +30,8 @@ def country_series(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("Country").alias("country"), F.col("InvoiceMonth").alias("month"))
         .agg(F.sum("Revenue").cast("double").alias("y"))
     )
-    return forecast.series_arrays(monthly, COUNTRY, "month", "y")
+    # One row per country, read by both the grid search and the refit.
+    return forecast.series_arrays(monthly, COUNTRY, "month", "y").cache()
 
 
 def holt_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ extract holds typed columns.  ``resolve_columns`` renames headers,
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +54,13 @@ class MissingColumnsError(ValueError):
 
 
 def resolve_columns(
-    df: DataFrame, aliases: Mapping[str, list[str]] = TRANSACTION_COLUMN_ALIASES
+    df: DataFrame, aliases: Mapping[str, list[str]] = TRANSACTION_COLUMN_ALIASES, passthrough: Sequence[str] = ()
 ) -> DataFrame:
     """Rename header variants to canonical names and keep only those columns.
 
     Matching ignores case and outer blanks.  A canonical column with no
     matching header raises ``MissingColumnsError`` naming every missing one.
+    Columns named in ``passthrough`` are kept unchanged after them.
     """
     by_key = {}
     for name in df.columns:
@@ -76,10 +77,10 @@ def resolve_columns(
         raise MissingColumnsError(
             f"input is missing required columns {missing}; found {df.columns}"
         )
-    return df.select([F.col(f"`{chosen[c]}`").alias(c) for c in aliases])
+    return df.select([F.col(f"`{chosen[c]}`").alias(c) for c in aliases] + [F.col(f"`{c}`") for c in passthrough])
 
 
-def coerce_types(df: DataFrame) -> DataFrame:
+def coerce_types(df: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
     """Bring a resolved extract to ``TRANSACTION_SCHEMA``; bad values become null.
 
     Text columns are parsed: the invoice time only in the exact form
@@ -115,7 +116,8 @@ def coerce_types(df: DataFrame) -> DataFrame:
     as_double = F.trim(k).try_cast("double") if types["CustomerID"] == "string" else k.cast("double")
     out["CustomerID"] = F.when(F.isnan(as_double), None).otherwise(as_double).try_cast("bigint")
 
-    return df.select([out[f.name].cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA])
+    typed = [out[f.name].cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA]
+    return df.select(typed + [F.col(f"`{c}`") for c in passthrough])
 
 
 def union_extracts(extracts: Iterable[DataFrame]) -> DataFrame:

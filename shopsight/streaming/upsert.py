@@ -60,12 +60,18 @@ def file_order(lines: DataFrame) -> list[str]:
 
 
 def merge_files(spark: SparkSession, lines: DataFrame, files: list[str], state: str, version: int,
-                applied: set[str]) -> None:
-    """Merge the clean lines of ``files`` into state version ``version - 1``, writing ``version``."""
+                applied: set[str], clean: DataFrame | None = None) -> None:
+    """Merge the clean lines of ``files`` into state version ``version - 1``, writing ``version``.
+
+    ``clean`` may hold those files' clean lines already (from the staging
+    table); otherwise they are cleaned from ``lines``.
+    """
     prev = version - 1
-    part = transactions.clean_transactions(
-        coerce_types(resolve_columns(lines.filter(F.col("source_file").isin(*files))))
-    ).cache()
+    if clean is None:
+        clean = transactions.clean_transactions(
+            coerce_types(resolve_columns(lines.filter(F.col("source_file").isin(*files))))
+        )
+    part = clean.cache()
     old_pairs = _read(spark, f"{state}/pairs", PAIRS_SCHEMA).filter(F.col("v") < version)
     new_pairs = (
         part.filter(F.col("Invoice").isNotNull())
@@ -121,18 +127,30 @@ def apply_pending(spark: SparkSession, lines: DataFrame, state: str, files_per_m
 
     Each merge takes up to ``files_per_merge`` consecutive pending files (1
     applies files strictly one at a time; a larger value catches up a
-    backlog in fewer passes with the same final table).
+    backlog in fewer passes with the same final table).  Pending lines are
+    cleaned once into a staging table partitioned by merge number, so each
+    merge reads only its own partition instead of rescanning every extract.
     """
     version, applied = current_version(spark, state)
     pending = [f for f in file_order(lines) if f not in applied]
-    merges = 0
-    for start in range(0, len(pending), files_per_merge):
-        chunk = pending[start : start + files_per_merge]
+    if not pending:
+        return 0
+    groups = [pending[i : i + files_per_merge] for i in range(0, len(pending), files_per_merge)]
+    plan = spark.createDataFrame(
+        [(f, version + 1 + g) for g, chunk in enumerate(groups) for f in chunk], "source_file string, merge long"
+    )
+    staging = f"{state}/staging/from_v{version + 1}"
+    tagged = lines.join(F.broadcast(plan), "source_file")
+    keep = ["merge"]
+    clean = transactions.clean_transactions(coerce_types(resolve_columns(tagged, passthrough=keep), passthrough=keep))
+    clean.write.mode("overwrite").partitionBy("merge").parquet(staging)
+    staged = spark.read.parquet(staging)
+    for g, chunk in enumerate(groups):
         version += 1
-        merge_files(spark, lines, chunk, state, version, applied)
+        own = staged.filter(F.col("merge") == version).drop("merge")
+        merge_files(spark, lines, chunk, state, version, applied, clean=own)
         applied |= set(chunk)
-        merges += 1
-    return merges
+    return len(groups)
 
 
 def read_rfm(spark: SparkSession, state: str) -> DataFrame:
