@@ -49,24 +49,35 @@ def block_join(
     fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    pairs: DataFrame | None = None,
+    block_col: str | None = None,
 ) -> DataFrame:
     """Run ``fn(left_block, right_block)`` for every pair of row blocks.
 
-    Each left row is copied once per right block and vice versa (block
-    count, not row count, copies), and the pair ``(i, j)`` of blocks is
-    processed by one grouped task.
+    By default rows are hashed into blocks of about ``block_rows`` and every
+    pair of blocks is processed: each left row is copied once per right
+    block and vice versa (block count, not row count, copies), and the pair
+    ``(i, j)`` of blocks is one grouped task.  With ``block_col`` the rows
+    already carry their block, and ``pairs`` (columns ``_bi``, ``_bj``; a
+    bounded table, broadcast) lists the only block pairs to process.
     """
     ship_package(left.sparkSession)
-    n_left, n_right = left.count(), right.count()
-    bl, br = _blocks(n_left, block_rows), _blocks(n_right, block_rows)
-    lb = left.withColumn("_bi", F.pmod(F.xxhash64(key), F.lit(bl))).withColumn(
-        "_bj", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))
-    )
-    # Fresh column names on the right keep a self-pairing (left is right) unambiguous.
-    rb = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
-    rb = rb.withColumn("_bj", F.pmod(F.xxhash64(f"_r_{key}"), F.lit(br))).withColumn(
-        "_bi", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))
-    )
+    if block_col is None:
+        n_left, n_right = left.count(), right.count()
+        bl, br = _blocks(n_left, block_rows), _blocks(n_right, block_rows)
+        lb = left.withColumn("_bi", F.pmod(F.xxhash64(key), F.lit(bl))).withColumn(
+            "_bj", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))
+        )
+        # Fresh column names on the right keep a self-pairing (left is right) unambiguous.
+        rb = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
+        rb = rb.withColumn("_bj", F.pmod(F.xxhash64(f"_r_{key}"), F.lit(br))).withColumn(
+            "_bi", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))
+        )
+    else:
+        plan = F.broadcast(pairs.select("_bi", "_bj"))
+        lb = left.withColumnRenamed(block_col, "_bi").join(plan, "_bi")
+        rb = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns if c != block_col], F.col(block_col).alias("_bj"))
+        rb = rb.join(plan, "_bj")
 
     def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         lpdf = lpdf.drop(columns=["_bi", "_bj"])
@@ -93,32 +104,12 @@ def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 KNN_SCHEMA = "id long, neighbor_id long, distance double"
 
 
-def knn_join(
-    points: DataFrame,
-    k: int = 10,
-    key: str = "CustomerID",
-    features: str = "features",
-    places: int = 9,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    candidates: DataFrame | None = None,
-) -> DataFrame:
-    """Exact k nearest other rows of every row, ties by neighbour key.
-
-    Distances are rounded half to even to ``places`` decimals before
-    ranking, so equal distances tie deterministically; a row never counts as
-    its own neighbour even at distance 0.  ``candidates`` (default: the same
-    rows) restricts who may be a neighbour.  Each block pair keeps its own
-    top k per row; the exact answer is the top k of those.
-    """
-    right = points if candidates is None else candidates
-    lsel = points.select(F.col(key).alias("id"), F.col(features).alias("f"))
-    rsel = right.select(F.col(key).alias("id"), F.col(features).alias("f"))
-
+def _local_topk_fn(k: int, places: int):
     def local_topk(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"id": np.array([], "int64"), "neighbor_id": np.array([], "int64"),
+                              "distance": np.array([], "float64")})
         if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"id": [], "neighbor_id": [], "distance": []}).astype(
-                {"id": "int64", "neighbor_id": "int64", "distance": "float64"}
-            )
+            return empty
         x, y = _matrix(lpdf, "f"), _matrix(rpdf, "f")
         lid, rid = lpdf["id"].to_numpy(), rpdf["id"].to_numpy()
         out_i, out_j, out_d = [], [], []
@@ -128,30 +119,140 @@ def knn_join(
             d[ids[:, None] == rid[None, :]] = np.inf
             for r in range(d.shape[0]):
                 row = d[r]
-                finite = np.isfinite(row)
-                if not finite.any():
+                cand = np.nonzero(np.isfinite(row))[0]
+                if not len(cand):
                     continue
-                cand = np.nonzero(finite)[0]
+                if len(cand) > 4 * k:
+                    # Keep every candidate that can tie with the k-th distance.
+                    kth = np.partition(row[cand], k - 1)[k - 1]
+                    cand = cand[row[cand] <= kth]
                 order = np.lexsort((rid[cand], row[cand]))[:k]
                 sel = cand[order]
                 out_i.append(np.full(len(sel), ids[r]))
                 out_j.append(rid[sel])
                 out_d.append(row[sel])
         if not out_i:
-            return pd.DataFrame({"id": np.array([], "int64"), "neighbor_id": np.array([], "int64"),
-                                 "distance": np.array([], "float64")})
+            return empty
         return pd.DataFrame(
             {"id": np.concatenate(out_i), "neighbor_id": np.concatenate(out_j), "distance": np.concatenate(out_d)}
         )
 
-    local = block_join(lsel, rsel, "id", local_topk, KNN_SCHEMA, block_rows)
+    return local_topk
+
+
+def _top_k(local: DataFrame, k: int, key: str) -> DataFrame:
     from pyspark.sql import Window
 
     w = Window.partitionBy("id").orderBy("distance", "neighbor_id")
     ranked = local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select(
-        F.col("id").alias(key), F.col("rank").cast("int"), F.col("neighbor_id"), F.col("distance")
+    return ranked.select(F.col("id").alias(key), F.col("rank").cast("int"), F.col("neighbor_id"), F.col("distance"))
+
+
+def spatial_blocks(points: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, seed: int = 42, max_regions: int = 4096,
+                   fit_rows: int = 100_000) -> DataFrame:
+    """Assign each row (``id``, ``f``) a block of nearby rows, at most about ``block_rows`` each.
+
+    k-means (a few iterations, for locality only) proposes one region per
+    ``block_rows`` rows; a region holding more rows than that (a dense spot,
+    or many identical rows) is split by a hash of the key, so no block, and
+    no task, grows with the skew of the data.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    n = points.count()
+    regions = max(1, min(max_regions, math.ceil(n / block_rows)))
+    if regions == 1:
+        return points.withColumn("_region", F.lit(0)).withColumn("_block", F.lit(0).cast("long"))
+    vec = points.withColumn("_v", array_to_vector("f"))
+    # Region centres only steer locality, so they are fitted on a bounded
+    # sample; every row is then assigned, and results stay exact.
+    fraction = min(1.0, fit_rows / n)
+    fit_on = vec if fraction >= 1.0 else vec.sample(fraction=fraction, seed=seed)
+    model = KMeans(k=regions, seed=seed, maxIter=10, initMode="random", featuresCol="_v",
+                   predictionCol="_region").fit(fit_on)
+    placed = model.transform(vec).drop("_v")
+    sizes = placed.groupBy("_region").agg(F.count(F.lit(1)).alias("_size"))
+    split = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows)))
+    # One row per region: a bounded table.
+    placed = placed.join(F.broadcast(sizes), "_region")
+    return placed.withColumn(
+        "_block", (F.col("_region").cast("long") * 1_000_003 + F.pmod(F.xxhash64("id"), split.cast("long")))
+    ).drop("_size")
+
+
+def knn_join(
+    points: DataFrame,
+    k: int = 10,
+    key: str = "CustomerID",
+    features: str = "features",
+    places: int = 9,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    prune: bool = True,
+) -> DataFrame:
+    """Exact k nearest other rows of every row, ties by neighbour key.
+
+    Distances are rounded half to even to ``places`` decimals before
+    ranking, so equal distances tie deterministically; a row never counts as
+    its own neighbour even at distance 0.
+
+    With ``prune`` (the default) rows are grouped into spatial blocks.  A
+    first pass finds each row's k nearest within its own block; the largest
+    such k-th distance of a block bounds how far its rows' true neighbours
+    can be.  A second pass visits only the block pairs whose centre distance
+    minus both radii is within that bound (the triangle inequality rules
+    the rest out), so the work tracks the local density instead of the
+    square of the row count.  Without ``prune`` every block pair is visited.
+    Each block pair keeps its own top k per row; the exact answer is the
+    top k of those.
+    """
+    sel = points.select(F.col(key).alias("id"), F.col(features).alias("f"))
+    topk = _local_topk_fn(k, places)
+    if not prune:
+        return _top_k(block_join(sel, sel, "id", topk, KNN_SCHEMA, block_rows), k, key)
+
+    from shopsight.session import checkpoint_root
+
+    checkpoint_root(points.sparkSession)
+    blocked = spatial_blocks(sel, block_rows).checkpoint()
+    d = int(blocked.select(F.size("f")).first()[0]) if blocked.take(1) else 0
+    if d == 0:
+        return _top_k(points.sparkSession.createDataFrame([], KNN_SCHEMA), k, key)
+    cents = blocked.groupBy("_block").agg(*[F.avg(F.col("f")[i]).alias(f"m{i}") for i in range(d)],
+                                          F.count(F.lit(1)).alias("n"))
+    with_c = blocked.join(F.broadcast(cents), "_block")
+    radius = F.sqrt(sum((F.col("f")[i] - F.col(f"m{i}")) * (F.col("f")[i] - F.col(f"m{i}")) for i in range(d)))
+    spreads = with_c.groupBy("_block").agg(F.max(radius).alias("r"))
+    spark = points.sparkSession
+    own_pairs = blocked.select(F.col("_block").alias("_bi")).distinct().withColumn("_bj", F.col("_bi"))
+    block_sel = blocked.select("id", "f", "_block")
+    first = block_join(block_sel, block_sel, "id", topk, KNN_SCHEMA, pairs=own_pairs, block_col="_block").checkpoint()
+    per_id = first.groupBy("id").agg(F.count(F.lit(1)).alias("c"), F.max("distance").alias("kth"))
+    bound = (
+        blocked.select("id", "_block")
+        .join(per_id, "id", "left")
+        .groupBy("_block")
+        .agg(F.max(F.when(F.coalesce(F.col("c"), F.lit(0)) >= k, F.col("kth")).otherwise(F.lit(float("inf")))).alias("u"))
     )
+    # One row per block: centres, radii and bounds (a bounded summary).
+    stats = cents.join(spreads, "_block").join(bound, "_block").collect()
+    ids = np.array([r["_block"] for r in stats])
+    cen = np.array([[r[f"m{i}"] for i in range(d)] for r in stats], dtype=float)
+    rad = np.array([r["r"] for r in stats], dtype=float)
+    up = np.array([r["u"] for r in stats], dtype=float)
+    pairs = []
+    for i in range(len(ids)):
+        gap = np.sqrt(((cen - cen[i]) ** 2).sum(1)) - rad - rad[i]
+        for j in np.flatnonzero(gap <= up[i] + 1e-8):
+            if j != i:
+                pairs.append((int(ids[i]), int(ids[j])))
+    local = first
+    if pairs:
+        plan = spark.createDataFrame(pairs, "_bi long, _bj long")
+        local = first.unionByName(
+            block_join(block_sel, block_sel, "id", topk, KNN_SCHEMA, pairs=plan, block_col="_block")
+        )
+    return _top_k(local, k, key)
 
 
 DISTANCE_SUM_SCHEMA = "id long, cluster int, dist_sum double, weight double"

@@ -209,3 +209,18 @@ def test_knn_excludes_self_and_breaks_ties_by_key(spark):
     got = neighbors.knn_join(_points(spark, xs), k=2).toPandas().sort_values(["CustomerID", "rank"])
     assert got[got.CustomerID == 0].neighbor_id.tolist() == [1, 2]
     assert got[got.CustomerID == 3].neighbor_id.tolist() == [0, 1]
+
+
+def test_pruned_knn_equals_all_pairs(spark):
+    rng = np.random.default_rng(9)
+    xs = np.vstack([
+        rng.normal(0, 1, size=(300, 3)),
+        rng.normal(6, 0.5, size=(200, 3)),
+        np.repeat([[3.0, 3.0, 3.0]], 60, axis=0),  # a dense spot of identical rows
+    ])
+    pts = _points(spark, xs)
+    pruned = neighbors.knn_join(pts, k=10, block_rows=50).toPandas().sort_values(["CustomerID", "rank"])
+    full = neighbors.knn_join(pts, k=10, block_rows=50, prune=False).toPandas().sort_values(["CustomerID", "rank"])
+    assert len(pruned) == len(xs) * 10
+    assert pruned.neighbor_id.tolist() == full.neighbor_id.tolist()
+    assert np.allclose(pruned.distance.to_numpy(), full.distance.to_numpy())
