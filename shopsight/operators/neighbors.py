@@ -188,7 +188,8 @@ def knn_join(
     features: str = "features",
     places: int = 9,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    prune: bool = True,
+    prune: bool | None = None,
+    prune_above_blocks: int = 16,
 ) -> DataFrame:
     """Exact k nearest other rows of every row, ties by neighbour key.
 
@@ -196,18 +197,23 @@ def knn_join(
     ranking, so equal distances tie deterministically; a row never counts as
     its own neighbour even at distance 0.
 
-    With ``prune`` (the default) rows are grouped into spatial blocks.  A
+    With ``prune`` rows are grouped into spatial blocks.  A
     first pass finds each row's k nearest within its own block; the largest
     such k-th distance of a block bounds how far its rows' true neighbours
     can be.  A second pass visits only the block pairs whose centre distance
     minus both radii is within that bound (the triangle inequality rules
     the rest out), so the work tracks the local density instead of the
     square of the row count.  Without ``prune`` every block pair is visited.
+    By default pruning is used once the rows fill more than
+    ``prune_above_blocks`` blocks; below that, visiting all pairs is cheaper
+    than the extra passes.
     Each block pair keeps its own top k per row; the exact answer is the
     top k of those.
     """
     sel = points.select(F.col(key).alias("id"), F.col(features).alias("f"))
     topk = _local_topk_fn(k, places)
+    if prune is None:
+        prune = _blocks(sel.count(), block_rows) > prune_above_blocks
     if not prune:
         return _top_k(block_join(sel, sel, "id", topk, KNN_SCHEMA, block_rows), k, key)
 

@@ -219,7 +219,7 @@ def test_pruned_knn_equals_all_pairs(spark):
         np.repeat([[3.0, 3.0, 3.0]], 60, axis=0),  # a dense spot of identical rows
     ])
     pts = _points(spark, xs)
-    pruned = neighbors.knn_join(pts, k=10, block_rows=50).toPandas().sort_values(["CustomerID", "rank"])
+    pruned = neighbors.knn_join(pts, k=10, block_rows=50, prune=True).toPandas().sort_values(["CustomerID", "rank"])
     full = neighbors.knn_join(pts, k=10, block_rows=50, prune=False).toPandas().sort_values(["CustomerID", "rank"])
     assert len(pruned) == len(xs) * 10
     assert pruned.neighbor_id.tolist() == full.neighbor_id.tolist()
