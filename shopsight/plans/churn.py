@@ -126,7 +126,13 @@ def train_and_select(spark: SparkSession, data_dir: str, model_dir: str | None =
         "balancing string, selected boolean",
     )
     selected = models[best[8]]
-    selected.save(model_dir or default_model_dir(spark, data_dir))
+    path = model_dir or default_model_dir(spark, data_dir)
+    selected.save(path)
+    importances = churn.feature_importance(selected)
+    if importances:
+        spark.createDataFrame(importances, "feature string, importance double, rank int").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{path}/feature_importance")
     return table, selected
 
 
@@ -242,6 +248,43 @@ def score_requests(spark: SparkSession, requests: DataFrame, model: churn.ChurnM
     )
 
 
+def score_scenarios(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Score the scoring requests with the model saved in ``model_dir``.
+
+    Fails with ``FileNotFoundError`` (naming the folder) when no model has
+    been saved there; the model and its statistics are loaded once.
+    """
+    from shopsight.sources import read_table
+
+    model = churn.ChurnModel.load(spark, model_dir)
+    requests = read_table(spark, data_dir, "scoring_requests")
+    return score_requests(spark, requests, model, scenario_modes(spark, data_dir))
+
+
+def run_retention_stage(spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None = None) -> None:
+    """Write the final customer table and the customers per risk band and segment.
+
+    The final table is the prepared table with the three segment labels,
+    the segment name, the churn probability, its band and the retention
+    action, all joined by CustomerID.
+    """
+    from shopsight.plans import segmentation
+    from shopsight.sources import read_table, write_table
+
+    out = out_dir.rstrip("/")
+    model = churn.ChurnModel.load(spark, model_dir) if model_dir else load_or_train(spark, data_dir)
+    segmented = segmentation.segmented(spark, data_dir)
+    prepared = snap.prepared_table(spark, data_dir)
+    scores = score_prepared(model, prepared)
+    final = actions.next_best_action(
+        segmented.join(scores, "CustomerID"), read_table(spark, data_dir, "action_rules")
+    )
+    write_table(final, f"{out}/final_customers")
+    stored = spark.read.parquet(f"{out}/final_customers")
+    summary = stored.groupBy("ChurnRiskBand", "SegmentName").agg(F.count(F.lit(1)).alias("customers"))
+    write_table(summary, f"{out}/band_segment_summary")
+
+
 def scenario_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
     from shopsight.sources import read_table
 

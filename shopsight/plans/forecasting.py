@@ -129,6 +129,11 @@ def run_forecast_stage(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     curve = [r.asDict() for r in profile.lifecycle_curve(snap.prepared_table(spark, data_dir)).collect()]
     tests = [r.asDict() for r in forecast.backtest(series, ONE_SERIES).collect()]
     fc = [r.asDict() for r in lifecycle_forecasting_query(spark, data_dir).collect()]
-    report = {"curve": curve, "backtest": tests, "forecast": fc}
+    from shopsight.plans import segmentation
+
+    alpha, beta = lifecycle_parameters(spark, data_dir)
+    trend = forecast.segment_trend(segmentation.segmented(spark, data_dir), "SegmentName", alpha, beta)
+    report = {"curve": curve, "backtest": tests, "forecast": fc,
+              "segment_trend": [r.asDict() for r in trend.collect()]}
     write_small_json(f"{out}/lifecycle_forecast.json", report)
     return report

@@ -224,3 +224,10 @@ def test_pruned_knn_equals_all_pairs(spark):
     assert len(pruned) == len(xs) * 10
     assert pruned.neighbor_id.tolist() == full.neighbor_id.tolist()
     assert np.allclose(pruned.distance.to_numpy(), full.distance.to_numpy())
+
+
+def test_scoring_without_a_saved_model_fails_clearly(spark, sf0001, tmp_path):
+    from shopsight.plans import churn as churn_plan
+
+    with pytest.raises(FileNotFoundError, match="no saved churn model"):
+        churn_plan.score_scenarios(spark, sf0001, str(tmp_path / "missing"))
