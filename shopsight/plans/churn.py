@@ -291,3 +291,38 @@ def scenario_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_or_train(spark, data_dir)
     requests = read_table(spark, data_dir, "scoring_requests")
     return score_requests(spark, requests, model, scenario_modes(spark, data_dir))
+
+
+# --- The same results in plain SQL over the raw tables ------------------------
+
+STRATIFIED_SPLIT_SQL = snap.PREPARED_SNAPSHOT_CTES + f"""
+, sizes AS (SELECT Churn, count(*) AS n FROM prepared GROUP BY Churn),
+total AS (SELECT sum(n) AS n, CAST(ceil(0.2 * sum(n)) AS BIGINT) AS t FROM sizes),
+shares AS (
+    SELECT s.Churn, s.n, total.t * s.n / total.n AS exact, floor(total.t * s.n / total.n) AS base, total.t
+    FROM sizes s CROSS JOIN total
+),
+ranked_rem AS (
+    SELECT *, row_number() OVER (ORDER BY exact - base DESC, Churn) AS rr,
+           t - sum(base) OVER () AS leftover
+    FROM shares
+),
+quota AS (SELECT Churn, CAST(base + CASE WHEN rr <= leftover THEN 1 ELSE 0 END AS BIGINT) AS q FROM ranked_rem),
+ranked AS (
+    SELECT CustomerID, Churn,
+           row_number() OVER (PARTITION BY Churn ORDER BY {snap._hash_fraction_sql(SEED, "CustomerID")}, CustomerID) AS r
+    FROM prepared
+)
+SELECT r.CustomerID, r.Churn, CASE WHEN r.r <= q.q THEN 'test' ELSE 'train' END AS split
+FROM ranked r JOIN quota q ON q.Churn = r.Churn
+"""
+
+CLASS_WEIGHTS_SQL = STRATIFIED_SPLIT_SQL.replace(
+    "SELECT r.CustomerID, r.Churn, CASE WHEN r.r <= q.q THEN 'test' ELSE 'train' END AS split\n"
+    "FROM ranked r JOIN quota q ON q.Churn = r.Churn",
+    """, split AS (
+    SELECT r.CustomerID, r.Churn, CASE WHEN r.r <= q.q THEN 'test' ELSE 'train' END AS split
+    FROM ranked r JOIN quota q ON q.Churn = r.Churn
+), train AS (SELECT Churn, count(*) AS rows FROM split WHERE split = 'train' GROUP BY Churn)
+SELECT CAST(Churn AS INTEGER) AS Churn, rows, (SELECT sum(rows) FROM train) / (2.0 * rows) AS weight FROM train""",
+)

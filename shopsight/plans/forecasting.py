@@ -137,3 +137,15 @@ def run_forecast_stage(spark: SparkSession, data_dir: str, out_dir: str) -> dict
               "segment_trend": [r.asDict() for r in trend.collect()]}
     write_small_json(f"{out}/lifecycle_forecast.json", report)
     return report
+
+
+# --- The same results in plain SQL over the raw tables ------------------------
+
+NAIVE_FORECAST_SQL = tx.CLEAN_LINES_SQL + """
+, monthly AS (
+    SELECT Country AS country, InvoiceMonth AS month, CAST(sum(Revenue) AS DOUBLE) AS y
+    FROM clean WHERE Country IS NOT NULL GROUP BY 1, 2
+),
+last AS (SELECT country, arg_max(y, month) AS value FROM monthly GROUP BY country)
+SELECT country, CAST(step AS INTEGER) AS step, value FROM last CROSS JOIN range(1, 7) AS s(step)
+"""

@@ -380,3 +380,15 @@ SELECT x AS "column", r, CAST(row_number() OVER (ORDER BY abs(r) DESC, x) AS INT
 FROM cm WHERE y = 'Churn' AND x <> 'Churn' AND r IS NOT NULL
 ORDER BY abs(r) DESC, x LIMIT 10""",
 )
+
+
+def _hash_fraction_sql(seed: int, key: str) -> str:
+    """SQL for ``functions.hash_fraction(seed, key)``: 48 bits of md5 as a fraction."""
+    return f"(CAST(('0x' || substr(md5('{seed}|' || CAST({key} AS VARCHAR)), 1, 12)) AS BIGINT) / 281474976710656.0)"
+
+
+SAMPLE_ROWS_SQL = PREPARED_SNAPSHOT_CTES + f"""
+SELECT {", ".join(SAMPLE_COLUMNS)} FROM prepared
+ORDER BY {_hash_fraction_sql(SAMPLE_SEED, "CustomerID")}, CustomerID
+LIMIT {SAMPLE_SIZE}
+"""

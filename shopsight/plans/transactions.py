@@ -278,3 +278,28 @@ TRAILING_SERIES_SQL = MONTHLY_REVENUE_SQL.replace(
     "FROM clean GROUP BY InvoiceMonth ORDER BY month",
     "FROM clean GROUP BY InvoiceMonth ORDER BY month DESC LIMIT 12",
 )
+
+MOM_DELTA_SQL = CLEAN_LINES_SQL + r"""
+, monthly AS (
+    SELECT InvoiceMonth AS month, CAST(sum(Revenue) AS DOUBLE) AS revenue,
+           count(DISTINCT Invoice) AS orders, count(DISTINCT CustomerID) AS customers
+    FROM clean GROUP BY InvoiceMonth
+),
+last AS (SELECT max(InvoiceDate) AS L FROM clean),
+flag AS (
+    SELECT coalesce(day(L) < day(last_day(L)) - 2, false) AND (SELECT count(*) FROM monthly) > 2 AS drop_last FROM last
+),
+numbered AS (
+    SELECT m.*, row_number() OVER (ORDER BY month DESC) - CASE WHEN f.drop_last THEN 1 ELSE 0 END AS pos, f.drop_last
+    FROM monthly m CROSS JOIN flag f
+),
+cur AS (SELECT * FROM numbered WHERE pos = 1),
+prev AS (SELECT * FROM numbered WHERE pos = 2)
+SELECT c.month AS current_month, p.month AS previous_month,
+       CASE WHEN p.revenue <> 0 THEN round_even(100.0 * (c.revenue - p.revenue) / p.revenue, 1) END AS revenue_change_pct,
+       CASE WHEN p.orders <> 0 THEN round_even(100.0 * (c.orders - p.orders) / p.orders, 1) END AS orders_change_pct,
+       CASE WHEN p.customers <> 0
+            THEN round_even(100.0 * (c.customers - p.customers) / p.customers, 1) END AS customers_change_pct,
+       (SELECT drop_last FROM flag) AS partial_excluded
+FROM cur c LEFT JOIN prev p ON true
+"""
