@@ -47,7 +47,8 @@ def _brute_dbscan(xs, eps, min_samples):
     return core, comp, d
 
 
-def test_dbscan_matches_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [40, 6])
+def test_dbscan_matches_brute_force(spark, block_rows):
     rng = np.random.default_rng(3)
     xs = np.vstack([
         rng.normal(0, 0.3, size=(60, 2)),
@@ -55,7 +56,8 @@ def test_dbscan_matches_brute_force(spark):
         rng.uniform(-3, 8, size=(25, 2)),
         np.repeat([[20.0, 20.0]], 12, axis=0),  # twelve identical rows: a cluster of their own
     ])
-    got = clustering.dbscan_labels(_points(spark, xs), eps=0.6, min_samples=10, block_rows=40).toPandas()
+    # 6 rows per block puts the points in many spatial blocks, so pruned block pairs are used.
+    got = clustering.dbscan_labels(_points(spark, xs), eps=0.6, min_samples=10, block_rows=block_rows).toPandas()
     got = got.sort_values("CustomerID")
     core, comp, d = _brute_dbscan(xs, 0.6, 10)
     assert list(got.is_core) == list(core)
