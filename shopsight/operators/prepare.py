@@ -375,12 +375,6 @@ def label_index(c: str, levels: list[str]) -> Column:
     return (expr if expr is not None else F.lit(None)).cast("double")
 
 
-def indicators(c: str, prefix: str, levels: list[str], drop_first: bool = True) -> dict[str, Column]:
-    """0/1 indicator columns ``prefix_value``; the first sorted level is dropped."""
-    kept = levels[1:] if drop_first else levels
-    return {f"{prefix}_{v}": F.col(c).eqNullSafe(F.lit(v)).cast("int") for v in kept}
-
-
 def apply_encoder(prepared: DataFrame, enc: EncoderStats, keep: Sequence[str] = ("CustomerID", "Churn")) -> DataFrame:
     """Encoded table: scaled measures, flags and indicators in ``feature_names`` order."""
     cols = {c: zscore(c, enc.means.get(c), enc.stds.get(c)).alias(c) for c in SCALED_FEATURES}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,10 +121,3 @@ def category_recommendations(
         "Confidence2",
         F.coalesce("reason", F.lit(NO_RECOMMENDATION)).alias("Reason"),
     )
-
-
-def recommendation_columns() -> Sequence[str]:
-    return [
-        "CustomerID", "SegmentName", "CurrentCategory", "RecommendedCategory1", "Confidence1",
-        "RecommendedCategory2", "Confidence2", "Reason",
-    ]

@@ -22,7 +22,7 @@ def is_cancellation(invoice: Column) -> Column:
     return F.coalesce(F.upper(F.substring(invoice, 1, 1)) == F.lit("C"), F.lit(False))
 
 
-def is_purchase(df: DataFrame | None = None) -> Column:
+def is_purchase() -> Column:
     """The rule that keeps a coerced line as a clean purchase line."""
     return (
         ~is_cancellation(F.col("Invoice"))

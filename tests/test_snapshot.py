@@ -152,3 +152,15 @@ def test_eda_insights_rows(spark, sf001):
     rows = {r.finding: r for r in plan.eda_insights_query(spark, sf001).collect()}
     assert set(rows) == {"churn_rate", "top_city", "top_category", "top_payment", "top_spending_state"}
     assert rows["churn_rate"].value is None
+
+
+def test_correlation_methods_agree(spark, sf0001):
+    prepared = plan.prepared_table(spark, sf0001)
+    cols = plan.correlation_columns(prepared)
+    a = {(r.x, r.y): r.r for r in profile.correlation_matrix(prepared, cols).collect()}
+    b = {(r.x, r.y): r.r for r in profile.correlation_matrix_sql_aggregates(prepared, cols).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k] is None) == (b[k] is None)
+        if a[k] is not None:
+            assert math.isclose(a[k], b[k], rel_tol=1e-9, abs_tol=1e-12)
