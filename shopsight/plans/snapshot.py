@@ -392,3 +392,73 @@ SELECT {", ".join(SAMPLE_COLUMNS)} FROM prepared
 ORDER BY {_hash_fraction_sql(SAMPLE_SEED, "CustomerID")}, CustomerID
 LIMIT {SAMPLE_SIZE}
 """
+
+EDA_INSIGHTS_SQL = PREPARED_SNAPSHOT_CTES + """
+, rate AS (SELECT round_even(100.0 * count(*) FILTER (WHERE Churn = 1) / count(*), 1) AS v FROM prepared),
+tops AS (
+    SELECT field, value, customers FROM (
+        SELECT field, value, count(*) AS customers,
+               row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, value) AS r
+        FROM (SELECT 'top_city' AS field, City AS value FROM prepared
+              UNION ALL SELECT 'top_category', PreferedOrderCat FROM prepared
+              UNION ALL SELECT 'top_payment', PreferredPaymentMode FROM prepared)
+        WHERE value IS NOT NULL GROUP BY field, value
+    ) WHERE r = 1
+),
+spend AS (
+    SELECT State, round_even(avg(EstimatedAnnualSpendINR), 0) AS v FROM prepared GROUP BY State
+    ORDER BY v DESC, State LIMIT 1
+)
+SELECT 'churn_rate' AS finding, CAST(NULL AS VARCHAR) AS value, CAST(v AS DOUBLE) AS measure FROM rate
+UNION ALL SELECT field, value, CAST(customers AS DOUBLE) FROM tops
+UNION ALL SELECT 'top_spending_state', State, CAST(v AS DOUBLE) FROM spend
+"""
+
+
+def _histogram_sql() -> str:
+    parts = []
+    for feature, spec in HISTOGRAM_SPECS.items():
+        if spec == "auto":
+            nbins = (
+                "greatest(CAST(ceil((hi - lo) / CASE WHEN 2.0 * (q3 - q1) * pow(n, -1.0 / 3.0) > 0 "
+                "THEN least((hi - lo) / (log2(n) + 1.0), 2.0 * (q3 - q1) * pow(n, -1.0 / 3.0)) "
+                "ELSE (hi - lo) / (log2(n) + 1.0) END) AS INTEGER), 1)"
+            )
+        else:
+            nbins = str(int(spec))
+        parts.append(f"""
+SELECT '{feature}' AS feature, lo, hi, CASE WHEN hi = lo THEN 1 ELSE {nbins} END AS nb FROM (
+    SELECT min({feature}) AS lo, max({feature}) AS hi, count({feature}) AS n,
+           quantile_cont({feature}, 0.25) AS q1, quantile_cont({feature}, 0.75) AS q3 FROM prepared
+) WHERE lo IS NOT NULL""")
+    values = "\n    UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS x FROM prepared WHERE {f} IS NOT NULL" for f in HISTOGRAM_SPECS
+    )
+    return PREPARED_SNAPSHOT_CTES + f"""
+, bins AS ({" UNION ALL ".join(parts)}),
+vals AS ({values}),
+raw AS (
+    SELECT v.feature, v.x, b.lo, b.hi, b.nb, (b.hi - b.lo) / b.nb AS w,
+           CASE WHEN b.hi = b.lo THEN 0
+                ELSE least(greatest(CAST(floor((v.x - b.lo) * b.nb / (b.hi - b.lo)) AS INTEGER), 0), b.nb - 1) END AS i0
+    FROM vals v JOIN bins b ON b.feature = v.feature
+),
+adj1 AS (SELECT *, CASE WHEN hi <> lo AND x < lo + i0 * w THEN i0 - 1 ELSE i0 END AS i1 FROM raw),
+located AS (
+    SELECT feature, CASE WHEN hi <> lo AND x >= lo + (i1 + 1) * w AND i1 <> nb - 1 THEN i1 + 1 ELSE i1 END AS bin
+    FROM adj1
+),
+counts AS (SELECT feature, bin, count(*) AS c FROM located GROUP BY 1, 2),
+edges AS (
+    SELECT b.feature, CAST(r.bin AS INTEGER) AS bin,
+           CASE WHEN b.hi = b.lo THEN b.lo - 0.5 ELSE b.lo + r.bin * ((b.hi - b.lo) / b.nb) END AS lower,
+           CASE WHEN b.hi = b.lo THEN b.lo + 0.5 WHEN r.bin = b.nb - 1 THEN b.hi
+                ELSE b.lo + (r.bin + 1) * ((b.hi - b.lo) / b.nb) END AS upper
+    FROM bins b JOIN range(0, 100000) r(bin) ON r.bin < b.nb
+)
+SELECT e.feature, e.bin, e.lower, e.upper, coalesce(c.c, 0) AS count
+FROM edges e LEFT JOIN counts c ON c.feature = e.feature AND c.bin = e.bin
+"""
+
+
+HISTOGRAM_SQL = _histogram_sql()

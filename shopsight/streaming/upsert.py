@@ -107,14 +107,24 @@ def merge_files(spark: SparkSession, lines: DataFrame, files: list[str], state:
         F.max("LastPurchase").alias("LastPurchase"),
         F.sum("Frequency").cast("long").alias("Frequency"),
     )
-    totals.write.mode("overwrite").parquet(f"{state}/v{version}/totals")
     old_country = _read(spark, f"{state}/v{prev}/country", COUNTRY_SCHEMA) if prev > 0 else spark.createDataFrame([], COUNTRY_SCHEMA)
     country_delta = part.filter(F.col("Country").isNotNull()).groupBy("CustomerID", "Country").agg(
         F.count(F.lit(1)).alias("n")
     )
-    old_country.unionByName(country_delta).groupBy("CustomerID", "Country").agg(
+    country = old_country.unionByName(country_delta).groupBy("CustomerID", "Country").agg(
         F.sum("n").cast("long").alias("n")
-    ).write.mode("overwrite").parquet(f"{state}/v{version}/country")
+    )
+    # The two tables are independent: write them as concurrent jobs.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [
+            pool.submit(lambda: totals.write.mode("overwrite").parquet(f"{state}/v{version}/totals")),
+            pool.submit(lambda: country.write.mode("overwrite").parquet(f"{state}/v{version}/country")),
+        ]
+        for job in jobs:
+            job.result()
+    # Written last: only now does this version become the current one.
     done = sorted(applied | set(files))
     spark.createDataFrame([(f, version) for f in done], APPLIED_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{state}/v{version}/applied"

@@ -13,6 +13,8 @@ CASES = [
     ("class_weights", churn.class_weights_query, churn.CLASS_WEIGHTS_SQL),
     ("naive_forecast", forecasting.naive_forecast_query, forecasting.NAIVE_FORECAST_SQL),
     ("mom_delta", transactions.mom_delta_query, transactions.MOM_DELTA_SQL),
+    ("eda_insights", snapshot.eda_insights_query, snapshot.EDA_INSIGHTS_SQL),
+    ("histogram", snapshot.histogram_query, snapshot.HISTOGRAM_SQL),
 ]
 
 
