@@ -303,3 +303,22 @@ SELECT c.month AS current_month, p.month AS previous_month,
        (SELECT drop_last FROM flag) AS partial_excluded
 FROM cur c LEFT JOIN prev p ON true
 """
+
+
+# Results over the current extract (invoice_lines) alone, as kept by the
+# streaming and incremental jobs.
+_LEGACY_BRANCH = """    UNION ALL
+    SELECT InvoiceNo, StockCode, Description, Quantity, CAST(InvoiceDate AS TIMESTAMP),
+           CAST(UnitPrice AS DECIMAL(18,4)), CAST(CustomerID AS BIGINT), Country
+    FROM legacy_invoice_lines
+"""
+
+
+def _current_extract_only(sql: str) -> str:
+    assert _LEGACY_BRANCH in sql
+    return sql.replace(_LEGACY_BRANCH, "")
+
+
+CURRENT_CLEAN_LINES_SQL = _current_extract_only(TRANSACTION_INGEST_SQL)
+CURRENT_MONTHLY_REVENUE_SQL = _current_extract_only(MONTHLY_REVENUE_SQL)
+CURRENT_CUSTOMER_RFM_SQL = _current_extract_only(CUSTOMER_RFM_SQL)

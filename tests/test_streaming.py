@@ -94,3 +94,11 @@ def test_rfm_upsert_redoes_an_interrupted_merge(spark, sf0001, tmp_path):
     got = upsert.read_rfm(spark, state)
     want = transactions.customer_rfm(tx.clean_lines(spark, sf0001, tables=("invoice_lines",)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_queries_match_sql(spark, sf001):
+    from tests.oracle import assert_same_rows
+
+    assert assert_same_rows(ingest.stream_transaction_ingest_query(spark, sf001), sf001, tx.CURRENT_CLEAN_LINES_SQL)
+    assert assert_same_rows(ingest.stream_monthly_revenue_query(spark, sf001), sf001, tx.CURRENT_MONTHLY_REVENUE_SQL)
+    assert assert_same_rows(upsert.rfm_upsert_query(spark, sf001), sf001, tx.CURRENT_CUSTOMER_RFM_SQL)
