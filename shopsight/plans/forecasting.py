@@ -149,3 +149,84 @@ NAIVE_FORECAST_SQL = tx.CLEAN_LINES_SQL + """
 last AS (SELECT country, arg_max(y, month) AS value FROM monthly GROUP BY country)
 SELECT country, CAST(step AS INTEGER) AS step, value FROM last CROSS JOIN range(1, 7) AS s(step)
 """
+
+_RECURSIVE_CLEAN = tx.CLEAN_LINES_SQL.replace("WITH coerced AS", "WITH RECURSIVE coerced AS", 1)
+
+_COUNTRY_SERIES_CTE = """
+, monthly AS (
+    SELECT Country AS country, InvoiceMonth AS month, CAST(sum(Revenue) AS DOUBLE) AS y
+    FROM clean WHERE Country IS NOT NULL GROUP BY 1, 2
+),
+series AS (
+    SELECT country, month, y, CAST(row_number() OVER (PARTITION BY country ORDER BY month) - 1 AS INTEGER) AS t,
+           count(*) OVER (PARTITION BY country) AS n,
+           lead(y) OVER (PARTITION BY country ORDER BY month) AS y_next
+    FROM monthly
+)
+"""
+
+
+def _holt_recursion(params: str, upto: str) -> str:
+    """Recursive Holt states per (country, alpha, beta) over t = 0 .. ``upto``."""
+    return f"""
+, params AS ({params}),
+rec AS (
+    SELECT s.country, p.a, p.c, s.t, s.y AS l, coalesce(s.y_next - s.y, 0.0) AS b, s.y AS fit
+    FROM series s JOIN params p ON p.country = s.country WHERE s.t = 0
+    UNION ALL
+    SELECT r.country, r.a, r.c, s.t,
+           r.a * s.y + (1.0 - r.a) * (r.l + r.b),
+           r.c * ((r.a * s.y + (1.0 - r.a) * (r.l + r.b)) - r.l) + (1.0 - r.c) * r.b,
+           r.l + r.b
+    FROM rec r JOIN series s ON s.country = r.country AND s.t = r.t + 1
+    WHERE s.t <= {upto}
+)
+"""
+
+
+HOLT_FORECAST_SQL = _RECURSIVE_CLEAN + _COUNTRY_SERIES_CTE + _holt_recursion(
+    "SELECT DISTINCT country, 0.5::DOUBLE AS a, 0.3::DOUBLE AS c FROM series", "s.n - 1"
+) + """
+, last AS (SELECT r.* FROM rec r JOIN series s ON s.country = r.country AND s.t = r.t WHERE r.t = s.n - 1)
+SELECT country, t, 'fitted' AS kind, fit AS value FROM rec
+UNION ALL
+SELECT l.country, CAST(l.t + h AS INTEGER), 'forecast', l.l + CAST(h AS DOUBLE) * l.b
+FROM last l CROSS JOIN range(1, 7) r(h)
+"""
+
+_TRAIN_END = "s.n - 7"
+
+HOLT_GRID_SEARCH_SQL = _RECURSIVE_CLEAN + _COUNTRY_SERIES_CTE + _holt_recursion(
+    "SELECT DISTINCT s.country, CAST(i AS DOUBLE) / 10.0 AS a, CAST(j AS DOUBLE) / 10.0 AS c "
+    "FROM series s CROSS JOIN range(1, 10) x(i) CROSS JOIN range(1, 10) y(j) WHERE s.n >= 10",
+    _TRAIN_END,
+) + """
+, fitted_end AS (SELECT r.* FROM rec r JOIN series s ON s.country = r.country AND r.t = s.n - 7),
+errors AS (
+    SELECT f.country, f.a, f.c,
+           sqrt(avg((s.y - (f.l + CAST(s.t - f.t AS DOUBLE) * f.b)) * (s.y - (f.l + CAST(s.t - f.t AS DOUBLE) * f.b))))
+               AS rmse
+    FROM fitted_end f JOIN series s ON s.country = f.country AND s.t > f.t
+    GROUP BY f.country, f.a, f.c
+),
+best AS (
+    SELECT country, a, c, rmse, row_number() OVER (PARTITION BY country ORDER BY rmse, a, c) AS r
+    FROM errors WHERE isfinite(rmse)
+)
+SELECT d.country, coalesce(b.a, 0.5) AS alpha, coalesce(b.c, 0.3) AS beta, b.rmse
+FROM (SELECT DISTINCT country FROM series WHERE n >= 10) d LEFT JOIN best b ON b.country = d.country AND b.r = 1
+"""
+
+FORECAST_ERRORS_SQL = _RECURSIVE_CLEAN + _COUNTRY_SERIES_CTE + _holt_recursion(
+    "SELECT DISTINCT country, 0.5::DOUBLE AS a, 0.3::DOUBLE AS c FROM series WHERE n >= 10", _TRAIN_END
+) + """
+, fitted_end AS (SELECT r.* FROM rec r JOIN series s ON s.country = r.country AND r.t = s.n - 7),
+pairs AS (
+    SELECT f.country, s.y AS actual, f.l + CAST(s.t - f.t AS DOUBLE) * f.b AS pred
+    FROM fitted_end f JOIN series s ON s.country = f.country AND s.t > f.t
+)
+SELECT country,
+       round_even(avg(CASE WHEN actual <> 0 THEN 100.0 * abs(actual - pred) / abs(actual) END), 2) AS mape,
+       round_even(sqrt(avg((actual - pred) * (actual - pred))), 2) AS rmse
+FROM pairs GROUP BY country
+"""

@@ -12,6 +12,9 @@ CASES = [
     ("stratified_split", churn.stratified_split_query, churn.STRATIFIED_SPLIT_SQL),
     ("class_weights", churn.class_weights_query, churn.CLASS_WEIGHTS_SQL),
     ("naive_forecast", forecasting.naive_forecast_query, forecasting.NAIVE_FORECAST_SQL),
+    ("holt_forecast", forecasting.holt_forecast_query, forecasting.HOLT_FORECAST_SQL),
+    ("holt_grid_search", forecasting.holt_grid_search_query, forecasting.HOLT_GRID_SEARCH_SQL),
+    ("forecast_errors", forecasting.forecast_errors_query, forecasting.FORECAST_ERRORS_SQL),
     ("mom_delta", transactions.mom_delta_query, transactions.MOM_DELTA_SQL),
     ("eda_insights", snapshot.eda_insights_query, snapshot.EDA_INSIGHTS_SQL),
     ("histogram", snapshot.histogram_query, snapshot.HISTOGRAM_SQL),
