@@ -166,19 +166,19 @@ series AS (
 """
 
 
-def _holt_recursion(params: str, upto: str) -> str:
+def _holt_recursion(params: str, upto: str, prefix: str = "") -> str:
     """Recursive Holt states per (country, alpha, beta) over t = 0 .. ``upto``."""
     return f"""
-, params AS ({params}),
-rec AS (
+, {prefix}params AS ({params}),
+{prefix}rec AS (
     SELECT s.country, p.a, p.c, s.t, s.y AS l, coalesce(s.y_next - s.y, 0.0) AS b, s.y AS fit
-    FROM series s JOIN params p ON p.country = s.country WHERE s.t = 0
+    FROM series s JOIN {prefix}params p ON p.country = s.country WHERE s.t = 0
     UNION ALL
     SELECT r.country, r.a, r.c, s.t,
            r.a * s.y + (1.0 - r.a) * (r.l + r.b),
            r.c * ((r.a * s.y + (1.0 - r.a) * (r.l + r.b)) - r.l) + (1.0 - r.c) * r.b,
            r.l + r.b
-    FROM rec r JOIN series s ON s.country = r.country AND s.t = r.t + 1
+    FROM {prefix}rec r JOIN series s ON s.country = r.country AND s.t = r.t + 1
     WHERE s.t <= {upto}
 )
 """
@@ -230,3 +230,73 @@ SELECT country,
        round_even(sqrt(avg((actual - pred) * (actual - pred))), 2) AS rmse
 FROM pairs GROUP BY country
 """
+
+
+_GRID_CTES = _holt_recursion(
+    "SELECT DISTINCT s.country, CAST(i AS DOUBLE) / 10.0 AS a, CAST(j AS DOUBLE) / 10.0 AS c "
+    "FROM series s CROSS JOIN range(1, 10) x(i) CROSS JOIN range(1, 10) y(j) WHERE s.n >= 10",
+    _TRAIN_END,
+    "g_",
+) + """
+, g_end AS (SELECT r.* FROM g_rec r JOIN series s ON s.country = r.country AND r.t = s.n - 7),
+g_errors AS (
+    SELECT f.country, f.a, f.c,
+           sqrt(avg((s.y - (f.l + CAST(s.t - f.t AS DOUBLE) * f.b)) * (s.y - (f.l + CAST(s.t - f.t AS DOUBLE) * f.b))))
+               AS rmse
+    FROM g_end f JOIN series s ON s.country = f.country AND s.t > f.t
+    GROUP BY f.country, f.a, f.c
+),
+g_best AS (
+    SELECT country, a, c FROM (
+        SELECT country, a, c, row_number() OVER (PARTITION BY country ORDER BY rmse, a, c) AS r
+        FROM g_errors WHERE isfinite(rmse)) WHERE r = 1
+),
+tuned AS (
+    SELECT d.country, coalesce(b.a, 0.5) AS a, coalesce(b.c, 0.3) AS c
+    FROM (SELECT DISTINCT country FROM series) d LEFT JOIN g_best b ON b.country = d.country
+)
+"""
+
+# Holdout predictions of tuned Holt fitted on the training points (series with 10+ points).
+_TUNED_BACKTEST_CTES = _holt_recursion(
+    "SELECT t.* FROM tuned t WHERE t.country IN (SELECT country FROM series WHERE n >= 10)", _TRAIN_END, "b_"
+) + """
+, b_end AS (SELECT r.* FROM b_rec r JOIN series s ON s.country = r.country AND r.t = s.n - 7),
+holdout AS (
+    SELECT f.country, s.y AS actual, f.l + CAST(s.t - f.t AS DOUBLE) * f.b AS holt_pred,
+           (SELECT x.y FROM series x WHERE x.country = f.country AND x.t = f.t) AS naive_pred
+    FROM b_end f JOIN series s ON s.country = f.country AND s.t > f.t
+)
+"""
+
+FORECAST_BACKTEST_SQL = _RECURSIVE_CLEAN + _COUNTRY_SERIES_CTE + _GRID_CTES + _TUNED_BACKTEST_CTES + """
+, scored AS (
+    SELECT country, 'naive' AS model, 0 AS ord,
+           round_even(avg(CASE WHEN actual <> 0 THEN 100.0 * abs(actual - naive_pred) / abs(actual) END), 2) AS mape,
+           round_even(sqrt(avg((actual - naive_pred) * (actual - naive_pred))), 2) AS rmse
+    FROM holdout GROUP BY country
+    UNION ALL
+    SELECT country, 'holt', 1,
+           round_even(avg(CASE WHEN actual <> 0 THEN 100.0 * abs(actual - holt_pred) / abs(actual) END), 2),
+           round_even(sqrt(avg((actual - holt_pred) * (actual - holt_pred))), 2)
+    FROM holdout GROUP BY country
+)
+SELECT country, model, mape, rmse,
+       row_number() OVER (PARTITION BY country ORDER BY mape IS NULL, rmse NULLS LAST, ord) = 1 AS best
+FROM scored
+"""
+
+COUNTRY_REVENUE_FORECAST_SQL = _RECURSIVE_CLEAN + _COUNTRY_SERIES_CTE + _GRID_CTES + _TUNED_BACKTEST_CTES + (
+    _holt_recursion("SELECT * FROM tuned", "s.n - 1", "f_")
+) + """
+, bands AS (SELECT country, 1.96 * stddev_pop(actual - holt_pred) AS band FROM holdout GROUP BY country),
+last AS (
+    SELECT r.*, s.month FROM f_rec r JOIN series s ON s.country = r.country AND s.t = r.t WHERE r.t = s.n - 1
+)
+SELECT l.country, CAST(l.month + to_months(CAST(h AS INTEGER)) AS DATE) AS month,
+       round_even(l.l + CAST(h AS DOUBLE) * l.b, 2) AS forecast,
+       round_even(l.l + CAST(h AS DOUBLE) * l.b - b.band, 2) AS lower,
+       round_even(l.l + CAST(h AS DOUBLE) * l.b + b.band, 2) AS upper,
+       l.a AS alpha, l.c AS beta
+FROM last l CROSS JOIN range(1, 7) r(h) LEFT JOIN bands b ON b.country = l.country
+"""

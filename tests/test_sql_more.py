@@ -15,6 +15,8 @@ CASES = [
     ("holt_forecast", forecasting.holt_forecast_query, forecasting.HOLT_FORECAST_SQL),
     ("holt_grid_search", forecasting.holt_grid_search_query, forecasting.HOLT_GRID_SEARCH_SQL),
     ("forecast_errors", forecasting.forecast_errors_query, forecasting.FORECAST_ERRORS_SQL),
+    ("forecast_backtest", forecasting.forecast_backtest_query, forecasting.FORECAST_BACKTEST_SQL),
+    ("country_revenue_forecast", forecasting.country_revenue_forecast_query, forecasting.COUNTRY_REVENUE_FORECAST_SQL),
     ("mom_delta", transactions.mom_delta_query, transactions.MOM_DELTA_SQL),
     ("eda_insights", snapshot.eda_insights_query, snapshot.EDA_INSIGHTS_SQL),
     ("histogram", snapshot.histogram_query, snapshot.HISTOGRAM_SQL),
