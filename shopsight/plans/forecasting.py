@@ -300,3 +300,49 @@ SELECT l.country, CAST(l.month + to_months(CAST(h AS INTEGER)) AS DATE) AS month
        l.a AS alpha, l.c AS beta
 FROM last l CROSS JOIN range(1, 7) r(h) LEFT JOIN bands b ON b.country = l.country
 """
+
+_LIFECYCLE_SERIES_CTE = """
+, curve AS (
+    SELECT CAST(round_even(Tenure, 0) AS INTEGER) AS TenureMonth, avg(Monetary) AS y
+    FROM prepared WHERE Tenure IS NOT NULL GROUP BY 1 HAVING count(*) >= 3
+),
+series AS (
+    SELECT 'lifecycle' AS country, TenureMonth AS month, y,
+           CAST(row_number() OVER (ORDER BY TenureMonth) - 1 AS INTEGER) AS t,
+           count(*) OVER () AS n, lead(y) OVER (ORDER BY TenureMonth) AS y_next
+    FROM curve
+)
+"""
+
+_LIFECYCLE_FORECAST_CTES = (
+    snap.PREPARED_SNAPSHOT_CTES.replace("WITH loaded AS", "WITH RECURSIVE loaded AS", 1)
+    + _LIFECYCLE_SERIES_CTE
+    + _GRID_CTES
+    + _TUNED_BACKTEST_CTES
+    + _holt_recursion("SELECT * FROM tuned", "s.n - 1", "f_")
+    + """
+, bands AS (SELECT country, 1.96 * stddev_pop(actual - holt_pred) AS band FROM holdout GROUP BY country),
+last AS (
+    SELECT r.*, s.month FROM f_rec r JOIN series s ON s.country = r.country AND s.t = r.t WHERE r.t = s.n - 1
+),
+lifecycle_fc AS (
+    SELECT CAST(l.month + h AS INTEGER) AS TenureMonth,
+           round_even(l.l + CAST(h AS DOUBLE) * l.b, 2) AS predicted_avg_monetary,
+           round_even(l.l + CAST(h AS DOUBLE) * l.b - b.band, 2) AS lower_ci,
+           round_even(l.l + CAST(h AS DOUBLE) * l.b + b.band, 2) AS upper_ci,
+           l.a AS alpha, l.c AS beta
+    FROM last l CROSS JOIN range(1, 7) r(h) LEFT JOIN bands b ON b.country = l.country
+)
+"""
+)
+
+LIFECYCLE_FORECASTING_SQL = _LIFECYCLE_FORECAST_CTES + "SELECT * FROM lifecycle_fc"
+
+FORECAST_TIMELINE_SQL = _LIFECYCLE_FORECAST_CTES + """
+SELECT TenureMonth, round_even(y, 2) AS actual,
+       CASE WHEN TenureMonth = (SELECT max(TenureMonth) FROM curve) THEN round_even(y, 2) END AS forecast
+FROM curve
+UNION ALL
+SELECT TenureMonth, NULL::DOUBLE, predicted_avg_monetary FROM lifecycle_fc
+ORDER BY TenureMonth
+"""

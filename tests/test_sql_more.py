@@ -17,6 +17,8 @@ CASES = [
     ("forecast_errors", forecasting.forecast_errors_query, forecasting.FORECAST_ERRORS_SQL),
     ("forecast_backtest", forecasting.forecast_backtest_query, forecasting.FORECAST_BACKTEST_SQL),
     ("country_revenue_forecast", forecasting.country_revenue_forecast_query, forecasting.COUNTRY_REVENUE_FORECAST_SQL),
+    ("lifecycle_forecasting", forecasting.lifecycle_forecasting_query, forecasting.LIFECYCLE_FORECASTING_SQL),
+    ("forecast_timeline", forecasting.forecast_timeline_query, forecasting.FORECAST_TIMELINE_SQL),
     ("mom_delta", transactions.mom_delta_query, transactions.MOM_DELTA_SQL),
     ("eda_insights", snapshot.eda_insights_query, snapshot.EDA_INSIGHTS_SQL),
     ("histogram", snapshot.histogram_query, snapshot.HISTOGRAM_SQL),
