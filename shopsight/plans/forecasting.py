@@ -166,19 +166,19 @@ series AS (
 """
 
 
-def _holt_recursion(params: str, upto: str, prefix: str = "") -> str:
+def _holt_recursion(params: str, upto: str, prefix: str = "", series: str = "series") -> str:
     """Recursive Holt states per (country, alpha, beta) over t = 0 .. ``upto``."""
     return f"""
 , {prefix}params AS ({params}),
 {prefix}rec AS (
     SELECT s.country, p.a, p.c, s.t, s.y AS l, coalesce(s.y_next - s.y, 0.0) AS b, s.y AS fit
-    FROM series s JOIN {prefix}params p ON p.country = s.country WHERE s.t = 0
+    FROM {series} s JOIN {prefix}params p ON p.country = s.country WHERE s.t = 0
     UNION ALL
     SELECT r.country, r.a, r.c, s.t,
            r.a * s.y + (1.0 - r.a) * (r.l + r.b),
            r.c * ((r.a * s.y + (1.0 - r.a) * (r.l + r.b)) - r.l) + (1.0 - r.c) * r.b,
            r.l + r.b
-    FROM {prefix}rec r JOIN series s ON s.country = r.country AND s.t = r.t + 1
+    FROM {prefix}rec r JOIN {series} s ON s.country = r.country AND s.t = r.t + 1
     WHERE s.t <= {upto}
 )
 """
