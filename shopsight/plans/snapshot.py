@@ -462,3 +462,33 @@ FROM edges e LEFT JOIN counts c ON c.feature = e.feature AND c.bin = e.bin
 
 
 HISTOGRAM_SQL = _histogram_sql()
+
+
+def _kernel_density_sql() -> str:
+    parts = []
+    for feature, split in DENSITY_CURVES:
+        key = "Churn" if split else "NULL::INTEGER"
+        parts.append(f"SELECT '{feature}' AS feature, {key} AS churn, CAST({feature} AS DOUBLE) AS v FROM prepared")
+    return PREPARED_SNAPSHOT_CTES + f"""
+, vals AS (SELECT * FROM ({" UNION ALL ".join(parts)}) WHERE v IS NOT NULL),
+stats AS (
+    SELECT feature, churn, count(*) AS n, stddev_samp(v) AS s, min(v) AS lo, max(v) AS hi
+    FROM vals GROUP BY feature, churn HAVING count(*) >= 2 AND stddev_samp(v) > 0
+),
+grid AS (
+    SELECT feature, churn, n, s * pow(n, -0.2) AS h, lo, hi, point
+    FROM stats CROSS JOIN range(0, 200) r(point)
+),
+gx AS (
+    SELECT *, CASE WHEN point = 199 THEN hi + 3.0 * h
+                   ELSE lo - 3.0 * h + point * ((hi - lo + 6.0 * h) / 199) END AS x
+    FROM grid
+)
+SELECT g.feature, CAST(g.churn AS INTEGER) AS churn, CAST(g.point AS INTEGER) AS point, g.x,
+       sum(exp(-0.5 * ((g.x - v.v) / g.h) * ((g.x - v.v) / g.h))) * (1.0 / sqrt(2.0 * pi())) / (g.n * g.h) AS density
+FROM gx g JOIN vals v ON v.feature = g.feature AND v.churn IS NOT DISTINCT FROM g.churn
+GROUP BY g.feature, g.churn, g.point, g.x, g.n, g.h
+"""
+
+
+KERNEL_DENSITY_SQL = _kernel_density_sql()

@@ -22,6 +22,7 @@ CASES = [
     ("mom_delta", transactions.mom_delta_query, transactions.MOM_DELTA_SQL),
     ("eda_insights", snapshot.eda_insights_query, snapshot.EDA_INSIGHTS_SQL),
     ("histogram", snapshot.histogram_query, snapshot.HISTOGRAM_SQL),
+    ("kernel_density", snapshot.kernel_density_query, snapshot.KERNEL_DENSITY_SQL),
 ]
 
 
