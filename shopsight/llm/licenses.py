@@ -127,7 +127,7 @@ class LicenseScanner:
         a = self.automaton
         self.whole: list[list[tuple[int, str]]] = [[] for _ in a.link]
         for state in sorted(range(1, len(a.link)), key=a.length.__getitem__):  # phrases that end where a stretch ends, shorter ones included
-            own = [(n, self.labels[e]) for e, n in a.ends[state] if e < self.phrases and a.length[a.link[state]] < n == self.sizes[e]]
+            own = [(n, self.labels[e]) for e, n in a.ends[state] if e < self.phrases and n == self.sizes[e] and a.length[a.link[state]] < n <= a.length[state]]
             self.whole[state] = own + self.whole[a.link[state]]
         self.runs = re.compile("[^\0]{%d,}" % min([LONG_MATCH, *self.sizes[: self.phrases]])).finditer
 
