@@ -34,7 +34,7 @@ from shopsight.sources.tables import read_table
 SIZES = range(3, 8)
 SLOT_BITS = 20
 #: Standard errors by which a slot's shares in the two classes must differ, texts it must be in, and slots kept at most.
-CLEAR, LEAST_TEXTS, MOST_SLOTS = 5.0, 5, 4000
+CLEAR, LEAST_TEXTS, MOST_SLOTS = 5.0, 5, 1000
 THRESHOLD = 0.3
 
 
@@ -68,16 +68,19 @@ def present(texts: list[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 300, penalty: float = 1e-3) -> Model:
+def train(texts: list[str], toxic: np.ndarray, rounds: int = 150, penalty: float = 1e-3) -> Model:
     """Fit the classifier; ``toxic`` is a boolean for each text."""
     size, share = 1 << SLOT_BITS, (toxic.mean() if len(toxic) else 0.0)
     if share in (0.0, 1.0):
         return Model(np.zeros(size, np.float32), math.copysign(20.0, share - 0.5))
-    every, counts = np.ones(size, bool), np.zeros((2, size))
+    counts, last_place = np.zeros((2, size)), np.zeros(size, np.int64)
     for start in range(0, len(texts), 200):
-        owner, slot = present(texts[start : start + 200], every)
-        for c in (0, 1):
-            counts[c] += np.bincount(slot[toxic[start + owner] == c], minlength=size)
+        for owner, slot in slots(texts[start : start + 200]):
+            bounds = np.searchsorted(owner, np.arange(min(200, len(texts) - start) + 1)).tolist()
+            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                own, places = slot[a:b], np.arange(b - a)
+                last_place[own] = places
+                counts[int(toxic[start + i])][own[last_place[own] == places]] += 1  # a text counts once for a slot
     n = np.array([(~toxic).sum(), toxic.sum()])[:, None]
     p = (counts + 1) / (n + 2)
     gap = np.abs(p[1] - p[0]) / np.sqrt((p * (1 - p) / n).sum(0))
@@ -111,7 +114,7 @@ def score(model: Model, texts: list[str]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(np.bincount(owner, model.weights[slot], len(texts)) + model.bias, -30, 30)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Model:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> Model:
     """Train on at most ``max_rows`` of the labelled documents (doc_id, text; doc_id, toxic)."""
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     marked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
