@@ -22,11 +22,10 @@ _SPACES = frozenset(chr(i) for i in range(0x3001) if re.match(f"[{_SPACE}]", chr
 REMEMBERED_WORDS = 1_000_000
 #: New words that one call of the library encodes together.
 WORDS_IN_A_RUN = 64
-ID_TYPE = np.dtype("<u4")
 
 
 class WordEncoder:
-    """Encodes texts with one tokenizer file; ids come as little-endian 32-bit bytes.
+    """Encodes texts with one tokenizer file; ids come as bytes of the little-endian ``id_type``.
 
     Byte-level vocabularies keep white space, a blank with the word after it
     (``keeps_space``); others drop it.
@@ -39,6 +38,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.keeps_space = len(self.tokenizer.encode("a\nb", add_special_tokens=False).ids) == 3
         if self.keeps_space:
             self._split = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").findall
@@ -51,7 +51,7 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many to a call: a mark stands between them whose id no other text yields."""
@@ -60,14 +60,14 @@ class WordEncoder:
             self._known.update((w, self._whole(w)) for w in set(words).difference(plain))
         runs = [plain[i : i + WORDS_IN_A_RUN] for i in range(0, len(plain), WORDS_IN_A_RUN)]
         for run, found in zip(runs, self.tokenizer.encode_batch_fast([self._between.join(r) for r in runs], add_special_tokens=False)):
-            ids = np.array(found.ids, ID_TYPE)
+            ids = np.array(found.ids, self.id_type)
             ends = np.flatnonzero(ids == self._mark_id)
             if len(ends) != len(run) - 1:
                 raise ValueError("the tokenizer merges over word boundaries; it can't be used word by word")
             raw, start = ids.tobytes(), 0
-            for w, end in zip(run, [*(ends * ID_TYPE.itemsize).tolist(), len(raw)]):
+            for w, end in zip(run, [*(ends * self.id_type.itemsize).tolist(), len(raw)]):
                 self._known[w] = raw[start:end]
-                start = end + ID_TYPE.itemsize
+                start = end + self.id_type.itemsize
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, exactly as the library gives them for the whole text."""
