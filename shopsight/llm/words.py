@@ -19,7 +19,7 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACES = frozenset(chr(i) for i in range(0x3001) if re.match(f"[{_SPACE}]", chr(i)))
 #: Words remembered before the memory starts anew (about 200 bytes each).
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 #: New words that one call of the library encodes together.
 WORDS_IN_A_RUN = 64
 
@@ -73,22 +73,24 @@ class WordEncoder:
         """The ids of every text, exactly as the library gives them for the whole text."""
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        known, found, new = self._known, [], set()
+        known, found, missing, new = self._known, [], [], set()
         for text in texts:
             if any(s in text for s in self._special):
-                found.append((None, self._whole(text)))
+                found.append([self._whole(text)])
                 continue
             words = self._split(text)
             ids = [known.get(w) for w in words]
             if None in ids:
-                new.update(w for w, x in zip(words, ids) if x is None)
-                found.append((words, None))
-            else:
-                found.append((None, b"".join(ids)))
+                places = [(i, words[i]) for i, x in enumerate(ids) if x is None]
+                missing.append((ids, places))
+                new.update(w for _, w in places)
+            found.append(ids)
         if new:
             self._learn(list(new))
-        return [b"".join([known[w] for w in words]) if ids is None else ids for words, ids in found]
-
+        for ids, places in missing:
+            for i, word in places:
+                ids[i] = known[word]
+        return [b"".join(ids) for ids in found]
 
 @functools.lru_cache(maxsize=4)
 def word_encoder(path: str) -> WordEncoder:
