@@ -117,7 +117,7 @@ def _batch(columns: dict[str, list], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[n], kinds[k]) for n, k in names.items()], list(names))
 
 
-CHUNKS, CODED, ENCODED = "key binary, start int, end int, chunk binary", "chunk binary, ids binary", "key binary, n_tokens long, ids_sha256 string, decoded_sha256 string"
+CHUNKS, CODED, ENCODED = "key binary, start int, end int, chunk binary", "chunk binary, ids binary", "key binary, n_tokens long, ids_sha256 binary, decoded_sha256 binary"
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,7 @@ def _assemble(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Recor
     encoder = word_encoder(path)
     for batch in batches:
         start = 0
-        while start < len(batch):  # a few texts at a time: their ids as Python numbers take far more room than the texts
+        while start < len(batch):  # a few texts at a time, since their spelled ids take more room than the texts
             part, size = batch.slice(start, SLICE // 4), 0
             for n, text in enumerate(part["text"], 1):
                 size += len(text.as_buffer())
@@ -156,14 +156,10 @@ def _assemble(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Recor
             ids = []
             for text, shared in zip(part["text"], part["shared"].to_pylist()):
                 known = [(c["start"], c["end"], c["ids"]) for c in shared or ()]
-                ids.append(np.frombuffer(assemble(encoder, text.as_buffer().to_pybytes(), known), encoder.id_type).tolist())
-            digest = lambda text: hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
-            yield _batch({
-                "key": part["key"].to_pylist(),
-                "n_tokens": list(map(len, ids)),
-                "ids_sha256": [digest(" ".join(map(str, x))) for x in ids],
-                "decoded_sha256": [digest(t) for t in encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)],
-            }, ENCODED)
+                ids.append(np.frombuffer(assemble(encoder, text.as_buffer().to_pybytes(), known), encoder.id_type))
+            spelled, decoded = encoder.spell(ids)
+            digest = lambda text: hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()
+            yield _batch({"key": part["key"].to_pylist(), "n_tokens": list(map(len, ids)), "ids_sha256": list(map(digest, spelled)), "decoded_sha256": list(map(digest, decoded))}, ENCODED)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -171,16 +167,19 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ship_package(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("key"), text.alias("text"))
-    texts = keyed.groupBy("key").agg(F.first("text").alias("text"))
-    chunks = keyed.select("key", "text").mapInArrow(_cut, CHUNKS).distinct()
+    key = F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+    keyed = docs.select("doc_id", key.alias("key"), text.alias("text"))
+    # The filter drops nothing: joins below would add it to some uses of ``texts`` only, and Spark then shuffles the texts anew for each.
+    texts = keyed.where("key is not null").groupBy("key").agg(F.first("text").alias("text"))
+    chunks = texts.mapInArrow(_cut, CHUNKS)
     place = F.struct("key", "start", "end")
     repeated = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("owner")).where("n > 1")
     owned = repeated.select(F.col("owner.key").alias("key"), F.struct("chunk", "owner.start", "owner.end").alias("c")).groupBy("key").agg(F.collect_list("c").alias("owned"))
     coded = texts.join(owned, "key").mapInArrow(lambda rows: _encode_owned(rows, tokenizer_path), CODED)
     shared = chunks.join(coded, "chunk").groupBy("key").agg(F.collect_list(F.struct("start", "end", "ids")).alias("shared"))
     encoded = texts.join(shared, "key", "left").mapInArrow(lambda rows: _assemble(rows, tokenizer_path), ENCODED)
-    return keyed.select("doc_id", "key").join(encoded, "key").drop("key")
+    digests = [F.lower(F.hex(c)).alias(c) for c in ("ids_sha256", "decoded_sha256")]
+    return keyed.select("doc_id", "key").join(encoded, "key").select("doc_id", "n_tokens", *digests)
 
 
 def encoded_documents_query(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -50,6 +50,20 @@ class WordEncoder:
         self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def _spelled(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every id in decimal, and the token that it decodes to."""
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        return np.array([str(i) for i in range(len(tokens))], object), np.array(tokens, object)
+
+    def spell(self, ids: list[np.ndarray]) -> tuple[list[str], list[str]]:
+        """Each text's ids in decimal, joined by blanks, and their decoding as the library gives it."""
+        numbers, tokens = self._spelled
+        spelled = [" ".join(numbers[x].tolist()) for x in ids]
+        if self.tokenizer.decoder is None:  # then the library joins the tokens by blanks
+            return spelled, [" ".join(tokens[x].tolist()) for x in ids]
+        return spelled, self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
 
