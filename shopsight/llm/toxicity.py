@@ -82,7 +82,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 150, penalty: float
                 last_place[own] = places
                 counts[int(toxic[start + i])][own[last_place[own] == places]] += 1  # a text counts once for a slot
     n = np.array([(~toxic).sum(), toxic.sum()])[:, None]
-    p = (counts + 1) / (n + 2)
+    p = (np.minimum(counts, n) + 1) / (n + 2)  # n-grams of different sizes may share a slot
     gap = np.abs(p[1] - p[0]) / np.sqrt((p * (1 - p) / n).sum(0))
     gap[counts.sum(0) < LEAST_TEXTS] = 0
     chosen = np.argsort(-gap, kind="stable")[:MOST_SLOTS]
