@@ -32,7 +32,7 @@ ANCHORS = frozenset(
     "le la les du et en un une que qui dans pour est par sur "
     "el los las y se con por su del al una".split()
 )
-#: Content words in a chain.
+#: Content words in a chain; the last chain of a text may be shorter.
 CHAIN = 2
 #: Hex digits of a signature's hash.
 DIGITS = 8
@@ -52,8 +52,7 @@ def signatures(text: str) -> set[str]:
             anchors.append((word, len(content)))
         else:
             content.append(word)
-    last = len(content) - CHAIN
-    found = {" ".join((word, *content[at : at + CHAIN])) for word, at in anchors if at <= last}
+    found = {" ".join((word, *content[at : at + CHAIN])) for word, at in anchors if at < len(content)}
     return found or ({" ".join(content)} if content else {" ".join(a for a, _ in anchors)} if anchors else set())
 
 
