@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.session import checkpoint_root
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -79,6 +81,19 @@ def range_buckets(df: DataFrame, rows_per_bucket: int = 1_000_000, max_buckets:
     return max(1, min(max_buckets, math.ceil(df.count() / rows_per_bucket)))
 
 
+def range_slices(df: DataFrame, order: list[Column], buckets: int) -> DataFrame:
+    """Add ``_b``, the slice of each row in the order given: every row of a lower slice comes before those of a higher one.
+
+    Spark samples the bounds of a range partitioning anew for each plan that
+    contains it, so the sliced rows are checkpointed: whatever is derived
+    from them then sees one and the same assignment.
+    """
+    if buckets == 1:
+        return df.withColumn("_b", F.lit(0))
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(buckets, *order).withColumn("_b", F.spark_partition_id()).checkpoint()
+
+
 def distributed_row_number(df: DataFrame, order: list[Column], buckets: int | None = None) -> DataFrame:
     """Add ``row_number`` (1-based) in the total order ``order``, without a global window.
 
@@ -90,7 +105,7 @@ def distributed_row_number(df: DataFrame, order: list[Column], buckets: int | No
     from pyspark.sql import Window
 
     buckets = buckets or range_buckets(df)
-    ranged = df.repartitionByRange(buckets, *order).withColumn("_b", F.spark_partition_id())
+    ranged = range_slices(df, order, buckets)
     sizes = ranged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

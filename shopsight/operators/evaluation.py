@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions import attach_scalars, distributed_row_number, round_half_even
-from shopsight.functions.columns import range_buckets
+from shopsight.functions.columns import range_buckets, range_slices
 
 
 def _ratio(num, den):
@@ -123,7 +123,7 @@ def cumulative_from_top(counts: DataFrame, buckets: int | None = None) -> DataFr
     ``idx`` of each score counted from the top (1-based).
     """
     buckets = buckets or range_buckets(counts)
-    ranged = counts.repartitionByRange(buckets, F.desc("score")).withColumn("_b", F.spark_partition_id())
+    ranged = range_slices(counts, [F.desc("score")], buckets)
     totals = ranged.groupBy("_b").agg(
         F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"), F.count(F.lit(1)).alias("_bc")
     )

@@ -96,7 +96,7 @@ def coerce_types(df: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
 
     q = F.col("Quantity")
     if types["Quantity"] == "string":
-        out["Quantity"] = F.trim(q).try_cast("bigint")
+        out["Quantity"] = F.trim(q).try_cast("decimal(24,4)").try_cast("bigint")  # also takes "5.0"
     else:
         out["Quantity"] = F.when(F.isnan(q.cast("double")), None).otherwise(q).try_cast("bigint")
 

@@ -107,9 +107,10 @@ def test_lifecycle_forecast(spark, sf001):
     assert len(joined) == 1
 
 
-def test_short_lifecycle_series_fails(spark, tmp_path):
+def test_short_lifecycle_series_fails(spark, sf0001, tmp_path):
+    snapshot = spark.read.parquet(f"{sf0001}/customer_snapshot.parquet")
+    snapshot.where("Tenure in (1, 2)").write.parquet(f"{tmp_path}/customer_snapshot.parquet")
+    for name in ("city_tiers", "customer_cities"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     with pytest.raises(plan.SeriesTooShortError):
-        series = _series(spark, [1, 2, 3])
-        n = series.first().n
-        if n < forecast.MIN_POINTS:
-            raise plan.SeriesTooShortError("short")
+        plan.lifecycle_forecasting_query(spark, str(tmp_path)).collect()
