@@ -236,3 +236,53 @@ def segment_trend(df: DataFrame, segment_col: str, alpha: float, beta: float, mi
         round_half_even(proj, 2).alias("next_month_projection"),
         F.when(proj > cur, "up").otherwise("down").alias("trend"),
     )
+
+
+DAMPING = (0.80, 0.85, 0.90, 0.95)
+
+
+def damped_state(ys: Column, a: Column, c: Column, p: Column) -> Column:
+    """Level, trend and sum of squared one-step errors of a damped trend after the last value of ``ys``."""
+    y0 = F.element_at(ys, 1)
+    init = F.named_struct(F.lit("l"), y0, F.lit("b"), F.coalesce(F.try_element_at(ys, F.lit(2)) - y0, F.lit(0.0)), F.lit("sse"), F.lit(0.0))
+
+    def step(s, y):
+        expected = s["l"] + p * s["b"]
+        level = a * y + (1.0 - a) * expected
+        trend = c * (level - s["l"]) + (1.0 - c) * p * s["b"]
+        return F.named_struct(F.lit("l"), level, F.lit("b"), trend, F.lit("sse"), s["sse"] + (y - expected) * (y - expected))
+
+    return F.aggregate(F.slice(ys, F.lit(2), F.size(ys)), init, step)
+
+
+def damped_values(state: Column, p: Column, horizon: int = HORIZON) -> Column:
+    """array of l + (p + p^2 + ... + p^h) b for h = 1..horizon."""
+    weight = lambda h: F.aggregate(F.sequence(F.lit(1), h), F.lit(0.0), lambda total, i: total + F.pow(p, i))
+    return F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda h: state["l"] + weight(h) * state["b"])
+
+
+def tune_damped(series: DataFrame, keys: Sequence[str], values: str) -> DataFrame:
+    """Per series, the alpha, beta and phi with the least squared one-step error; ties go to the lower ones in that order."""
+    steps = F.sequence(F.lit(1), F.lit(GRID_STEPS))
+    grid = series.select(*keys, values, F.explode(steps).alias("_a")).select("*", F.explode(steps).alias("_c"))
+    grid = grid.select(*keys, values, (F.col("_a") / 10.0).alias("alpha"), (F.col("_c") / 10.0).alias("beta"), F.explode(F.array(*map(F.lit, DAMPING))).alias("phi"))
+    error = damped_state(F.col(values), F.col("alpha"), F.col("beta"), F.col("phi"))["sse"]
+    best = grid.groupBy(*keys).agg(F.min(F.struct(error.alias("sse"), "alpha", "beta", "phi")).alias("_best"))
+    return best.select(*keys, "_best.alpha", "_best.beta", "_best.phi")
+
+
+def damped_forecast(series: DataFrame, keys: Sequence[str], min_points: int = MIN_POINTS, holdout: int = HOLDOUT) -> DataFrame:
+    """Forecasts of a tuned damped trend for steps 1..6, with the errors of one tuned without the last values."""
+    keys = list(keys)
+    a, c, p = F.col("alpha"), F.col("beta"), F.col("phi")
+    held = split_holdout(series.filter(F.col("n") >= min_points), holdout)
+    tried = held.join(tune_damped(held, keys, "train"), keys)
+    expected = damped_values(damped_state(F.col("train"), a, c, p), p, holdout)
+    errors = tried.select(
+        *keys,
+        round_half_even(mape(F.col("test"), expected), 2).alias("mape"),
+        round_half_even(rmse(F.col("test"), expected), 2).alias("rmse"),
+    )
+    fitted = series.join(tune_damped(series, keys, "ys"), keys).select(*keys, "alpha", "beta", "phi", damped_state(F.col("ys"), a, c, p).alias("_s"))
+    steps = fitted.select(*keys, "alpha", "beta", "phi", F.posexplode(damped_values(F.col("_s"), p)).alias("_h", "value"))
+    return steps.join(errors, keys, "left").select(*keys, (F.col("_h") + 1).cast("int").alias("step"), "value", "alpha", "beta", "phi", "mape", "rmse")

@@ -192,7 +192,7 @@ def retention_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_or_train(spark, data_dir)
     prepared = snap.prepared_table(spark, data_dir)
     scores = score_prepared(model, prepared)
-    seg = segmentation.segmentation_stage_query(spark, data_dir).select("CustomerID", "SegmentName")
+    seg = segmentation.named_segments(spark, data_dir, prepared)
     rows = prepared.select("CustomerID", "PreferedOrderCat", "City").join(scores, "CustomerID").join(seg, "CustomerID", "left")
     rules = read_table(spark, data_dir, "action_rules")
     out = actions.next_best_action(rows, rules)
@@ -200,6 +200,48 @@ def retention_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
                       "RecommendedAction")
 
 
+def band_segment_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers for each pair of churn-risk band and segment name."""
+    return retention_scoring_query(spark, data_dir).groupBy("ChurnRiskBand", "SegmentName").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def with_home_city(spark: SparkSession, data_dir: str, customers: DataFrame) -> DataFrame:
+    """Replace City by the customer's own city and State by that city's; ``Unknown`` where there is none."""
+    from shopsight.sources import read_table
+
+    cities = read_table(spark, data_dir, "customer_cities").groupBy("CustomerID").agg(F.min("City").alias("City"))
+    states = read_table(spark, data_dir, "city_tiers").select(F.col("city").alias("City"), F.col("state").alias("State"))
+    placed = customers.drop("City", "State").join(cities, "CustomerID", "left").join(states, "City", "left")
+    return placed.withColumns({c: F.coalesce(c, F.lit("Unknown")) for c in ("City", "State")})
+
+
+def customer_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final customer table as JSON records, written as JSON files and read back.
+
+    A record holds every column under its own name; null and NaN become JSON null.
+    """
+    from shopsight.plans import segmentation
+    from shopsight.session import scratch_path
+    from shopsight.sources import read_table
+    from shopsight.sources.tables import nan_to_null
+
+    scores = score_prepared(load_or_train(spark, data_dir), snap.prepared_table(spark, data_dir))
+    customers = with_home_city(spark, data_dir, segmentation.segmented(spark, data_dir).join(scores, "CustomerID"))
+    final = nan_to_null(actions.next_best_action(customers, read_table(spark, data_dir, "action_rules")))
+    path = scratch_path(spark, "customer-export")
+    final.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")).write.text(path)
+    records = spark.read.text(path).withColumnRenamed("value", "record")
+    return records.select(F.get_json_object("record", "$.CustomerID").cast("long").alias("CustomerID"), "record")
+
+
+def final_value_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each city, segment name and churn-risk band of the final customer table."""
+    from shopsight.operators import profile
+
+    customers = with_home_city(spark, data_dir, retention_scoring_query(spark, data_dir))
+    return profile.value_counts(customers, ["City", "SegmentName", "ChurnRiskBand"])
+
+
 # Fields a scoring request may carry.
 REQUEST_FIELDS = [
     "Tenure", "WarehouseToHome", "HourSpendOnApp", "NumberOfDeviceRegistered", "SatisfactionScore",

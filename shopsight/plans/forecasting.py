@@ -46,6 +46,11 @@ def naive_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.naive_forecast(country_series(spark, data_dir), COUNTRY)
 
 
+def damped_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned damped-trend forecast of every country's monthly revenue."""
+    return forecast.damped_forecast(country_series(spark, data_dir), COUNTRY)
+
+
 def forecast_errors_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_errors(country_series(spark, data_dir), COUNTRY)
 
