@@ -23,4 +23,4 @@ Layout:
 * ``streaming``  incremental and Structured Streaming variants of the jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,7 +10,7 @@ from shopsight.functions.columns import (
     distributed_row_number,
     hash_fraction,
     hash_slot,
-    right_size,
+    in_stable_order,
     round_half_even,
     safe_ratio,
     whole_days_between,
@@ -22,7 +22,7 @@ __all__ = [
     "distributed_row_number",
     "hash_fraction",
     "hash_slot",
-    "right_size",
+    "in_stable_order",
     "round_half_even",
     "safe_ratio",
     "whole_days_between",

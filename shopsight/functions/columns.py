@@ -127,21 +127,15 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.join(F.broadcast(scalars), how="cross")
 
 
-def right_size(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
-    """Repartition ``df`` to about one partition per ``rows_per_partition`` rows.
+def in_stable_order(df: DataFrame, *columns: str, rows_per_partition: int = 500_000) -> DataFrame:
+    """Place rows by their values alone: the same partitions in the same order, whatever came before.
 
-    Iterative algorithms (k-means, model fitting) run one job per
-    iteration; on small inputs a task per default shuffle partition costs
-    more in scheduling than in work, and on large inputs too few partitions
-    starve the cluster.  The row count is one cheap aggregate.
+    Seeded fits draw rows by partition and position, so they repeat only on
+    input placed this way.  ``columns`` must tell apart all rows that differ.
+    The number of partitions follows from the row count: iterative fits run a
+    job per iteration, which many small partitions would slow down.
     """
     import math
 
-    n = df.count()
-    target = max(1, math.ceil(n / rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    if target < current:
-        return df.coalesce(target)
-    if target > current:
-        return df.repartition(target)
-    return df
+    parts = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.repartition(parts, *columns).sortWithinPartitions(*columns)

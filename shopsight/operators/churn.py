@@ -38,10 +38,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopsight.functions import attach_scalars, distributed_row_number, hash_fraction, right_size
+from shopsight.functions import attach_scalars, distributed_row_number, hash_fraction, in_stable_order
 from shopsight.operators import prepare
 from shopsight.operators.neighbors import knn_join
 from shopsight.session import ship_package
+from shopsight.sources.tables import read_small_json, write_small_json
 
 MODEL_ORDER = ["logistic", "decision_tree", "random_forest", "svm", "boosted_trees"]
 
@@ -83,6 +84,12 @@ def stratified_split(df: DataFrame, label: str = "Churn", key: str = "CustomerID
     )
 
 
+def bounded_sample(df: DataFrame, max_rows: int, key: str = "CustomerID", seed: int = 42) -> DataFrame:
+    """About ``max_rows`` rows drawn by a seeded hash of the key; all rows if there are no more than that."""
+    n = df.count()
+    return df if n <= max_rows else df.filter(hash_fraction(seed, key, F.lit("fit")) < max_rows / n)
+
+
 def class_weights(train: DataFrame, label: str = "Churn") -> DataFrame:
     """Balanced weights: training rows / (2 x class rows), one row per class."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
@@ -227,15 +234,14 @@ class ChurnModel:
         }
         from pyspark.sql import SparkSession
 
-        spark = SparkSession.getActiveSession()
-        spark_write_text(spark, path + "/metadata", json.dumps(meta))
+        write_small_json(SparkSession.getActiveSession(), path + "/metadata", meta)
 
     @classmethod
     def load(cls, spark, path: str) -> ChurnModel:
-        text = spark_read_text(spark, path + "/metadata")
-        if text is None:
-            raise FileNotFoundError(f"no saved churn model at {path}; run the churn training job first")
-        meta = json.loads(text)
+        try:
+            meta = read_small_json(spark, path + "/metadata")
+        except FileNotFoundError:
+            raise FileNotFoundError(f"no saved churn model at {path}; run the churn training job first") from None
         loaders = {
             "logistic": LogisticRegressionModel,
             "decision_tree": DecisionTreeClassificationModel,
@@ -254,22 +260,6 @@ class ChurnModel:
         return cls(meta["kind"], parts, meta["feature_names"], prep_stats, enc, meta["extra"])
 
 
-def spark_write_text(spark, path: str, text: str) -> None:
-    """Write a small text document through Spark (works on any file system Spark can reach)."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-
-def spark_read_text(spark, path: str) -> str | None:
-    """Read a document written by ``spark_write_text``; None if it does not exist."""
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        rows = spark.read.text(path, wholetext=True).collect()
-    except AnalysisException:
-        return None
-    return rows[0][0] if rows else None
-
-
 def _vectors(df: DataFrame, features: str, label: str, weight: str | None = None) -> DataFrame:
     cols = [array_to_vector(features).alias("_v"), F.col(label).cast("double").alias("_y")]
     if weight:
@@ -279,8 +269,15 @@ def _vectors(df: DataFrame, features: str, label: str, weight: str | None = None
 
 def fit_model(kind: str, train: DataFrame, feature_names: list[str], features: str = "features",
               label: str = "Churn", seed: int = 42, weight: str | None = None, **params) -> ChurnModel:
-    """Fit one classifier of ``kind`` (see ``MODEL_ORDER``) on balanced training rows."""
-    data = right_size(_vectors(train, features, label, weight)).cache()
+    """Fit one classifier of ``kind`` (see ``MODEL_ORDER``) on balanced training rows.
+
+    The rows are put in a stable order first, so the same rows and seed give
+    the same model.
+    """
+    train = in_stable_order(train, label, features)
+    if kind == "svm":
+        return _fit_svm(train, feature_names, features, label, seed, **params)
+    data = _vectors(train, features, label, weight).cache()
     common = {"featuresCol": "_v", "labelCol": "_y"}
     if weight:
         common["weightCol"] = "_w"
@@ -300,8 +297,6 @@ def fit_model(kind: str, train: DataFrame, feature_names: list[str], features: s
         est = GBTClassifier(maxIter=params.get("rounds", 300), maxDepth=params.get("max_depth", 6),
                             stepSize=params.get("rate", 0.08), seed=seed, lossType="logistic", **common)
         parts = {"model": est.fit(data)}
-    elif kind == "svm":
-        return _fit_svm(train, feature_names, features, label, seed, **params)
     else:
         raise ValueError(f"unknown model kind {kind}")
     data.unpersist()
@@ -319,8 +314,8 @@ def _fit_svm(train: DataFrame, feature_names: list[str], features: str, label: s
     u = hash_fraction(seed, F.coalesce(F.col("CustomerID").cast("string"), F.to_json(F.col(features))), F.lit("calibration"))
     marked = train.withColumn("_cal", u < calibration_fraction)
     z = random_fourier_features(marked, features, w, b, "_rff")
-    fit_rows = right_size(z.filter(~F.col("_cal")).select(array_to_vector("_rff").alias("_zv"),
-                                                          F.col(label).cast("double").alias("_y"))).cache()
+    fit_rows = z.filter(~F.col("_cal")).select(array_to_vector("_rff").alias("_zv"),
+                                               F.col(label).cast("double").alias("_y")).cache()
     n_fit = fit_rows.count()
     svm = LinearSVC(featuresCol="_zv", labelCol="_y", regParam=1.0 / (C * max(n_fit, 1)), maxIter=1000,
                     standardization=False).fit(fit_rows)

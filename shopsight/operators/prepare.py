@@ -40,6 +40,9 @@ CATEGORICAL_COLUMNS = [
     "PreferredLoginDevice", "PreferredPaymentMode", "Gender", "PreferedOrderCat", "MaritalStatus", "City", "State",
 ]
 
+# Whole-number columns whose most frequent value stands in for a record that lacks them.
+FLAG_COLUMNS = ["CityTier", "Complain"]
+
 # Categorical columns one-hot encoded for models, with the prefix of their indicators.
 INDICATOR_COLUMNS = {
     "PreferredLoginDevice": "PreferredLoginDevice",
@@ -136,13 +139,14 @@ def dedupe_customers(df: DataFrame, key: str = "CustomerID", order_col: str = "f
 
 @dataclasses.dataclass
 class PrepStats:
-    """Statistics fitted on the deduplicated snapshot and reused for scoring."""
+    """Statistics fitted on one row per customer and reused for scoring."""
 
     medians: dict[str, float | None]
     modes: dict[str, str | None]
     fences: dict[str, tuple[float | None, float | None]]
     quartiles: dict[str, tuple[float | None, float | None]]
     maxima: dict[str, float | None]
+    flags: dict[str, int | None] = dataclasses.field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(dataclasses.asdict(self), sort_keys=True)
@@ -156,6 +160,7 @@ class PrepStats:
             fences={k: tuple(v) for k, v in d["fences"].items()},
             quartiles={k: tuple(v) for k, v in d["quartiles"].items()},
             maxima=d["maxima"],
+            flags=d.get("flags", {}),
         )
 
 
@@ -205,6 +210,7 @@ def fit_prep_stats(
     """
     numeric = [c for c in numeric if c in deduped.columns]
     categorical = [c for c in categorical if c in deduped.columns]
+    flags = [c for c in FLAG_COLUMNS if c in deduped.columns]
 
     def quantile(c: Column, q):
         if exact:
@@ -213,7 +219,7 @@ def fit_prep_stats(
 
     first = deduped.agg(
         *[quantile(F.col(c), 0.5).alias(f"m_{c}") for c in numeric],
-        *[F.mode(c, deterministic=True).alias(f"o_{c}") for c in categorical],
+        *[F.mode(c, deterministic=True).alias(f"o_{c}") for c in [*categorical, *flags]],
     ).first()
     medians = {c: first[f"m_{c}"] for c in numeric}
     modes = {c: first[f"o_{c}"] for c in categorical}
@@ -238,7 +244,8 @@ def fit_prep_stats(
         fences[c] = (lo, hi)
         mx = second[f"x_{c}"]
         maxima[c] = None if mx is None else min(max(float(mx), lo), hi)
-    return PrepStats(medians=medians, modes=modes, fences=fences, quartiles=quartiles, maxima=maxima)
+    return PrepStats(medians=medians, modes=modes, fences=fences, quartiles=quartiles, maxima=maxima,
+                     flags={c: first[f"o_{c}"] for c in flags})
 
 
 def _term(weight: float, col: str, maximum: float | None) -> Column:
@@ -334,6 +341,11 @@ class EncoderStats:
         return cls(**json.loads(text))
 
 
+def _settled(x: float | None) -> float | None:
+    """``x`` to 12 digits: the last digits of a sum depend on the order in which tasks finish."""
+    return None if x is None else float(f"{x:.12g}")
+
+
 def fit_encoder(prepared: DataFrame, max_levels: int = 1000) -> EncoderStats:
     """Fit category vocabularies and z-score statistics in one aggregate pass.
 
@@ -353,8 +365,8 @@ def fit_encoder(prepared: DataFrame, max_levels: int = 1000) -> EncoderStats:
     return EncoderStats(
         gender_levels=vocab.pop("Gender"),
         vocabularies=vocab,
-        means={c: row[f"mu_{c}"] for c in SCALED_FEATURES},
-        stds={c: row[f"sd_{c}"] for c in SCALED_FEATURES},
+        means={c: _settled(row[f"mu_{c}"]) for c in SCALED_FEATURES},
+        stds={c: _settled(row[f"sd_{c}"]) for c in SCALED_FEATURES},
     )
 
 

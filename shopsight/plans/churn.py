@@ -1,10 +1,10 @@
 """Churn jobs: split, balance, train and compare classifiers, persist, score.
 
-Preparation statistics of the snapshot come from the full prepared table;
-the model encoder (category vocabularies, means and deviations) is fitted on
-training rows only, and synthetic minority rows are made from training rows
-only, so no test row influences a fit.  The balanced training table is
-checkpointed once and reused by every model.
+Everything a model learns (medians, modes, fences, maxima, category
+vocabularies, means and deviations, synthetic minority rows) comes from
+training rows only, so no test row influences a fit.  These statistics are
+saved with the model, and every scoring job prepares its records with them.
+The balanced training table is checkpointed once and reused by every model.
 """
 
 from __future__ import annotations
@@ -15,12 +15,17 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight import __version__
 from shopsight.functions import round_half_even
-from shopsight.operators import actions, churn, evaluation, prepare
+from shopsight.operators import actions, churn, evaluation, prepare, profile
+from shopsight.plans import segmentation
 from shopsight.plans import snapshot as snap
-from shopsight.session import checkpoint_root
+from shopsight.session import checkpoint_root, scratch_path
+from shopsight.sources import nan_to_null, read_table, table_version, write_table
 
 SEED = 42
+# Models are fitted on at most about this many training rows; scores always cover all customers.
+FIT_ROWS = 200_000
 BALANCING = "smote"
 MODEL_NAMES = {
     "logistic": "Logistic Regression",
@@ -35,23 +40,30 @@ MODEL_NAMES = {
 class TrainingData:
     prep: prepare.PrepStats
     encoder: prepare.EncoderStats
-    split: DataFrame
     train: DataFrame
     test: DataFrame
     balanced: DataFrame
 
 
-def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
-    snapshot = snap.prepare_snapshot(spark, data_dir)
-    split = churn.stratified_split(snapshot.prepared, seed=SEED).cache()
+def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unprepared row per customer with its side of the split."""
+    return churn.stratified_split(snap.load_customers(spark, data_dir), seed=SEED)
+
+
+def training_data(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> TrainingData:
+    """Encoded and balanced training rows (about ``max_rows`` customers at most) and all encoded test rows."""
+    split = split_customers(spark, data_dir).cache()
     train_rows = split.filter(F.col("split") == "train")
-    test_rows = split.filter(F.col("split") == "test")
-    encoder = prepare.fit_encoder(train_rows)
-    train = churn.encoded_features(train_rows, encoder)
-    test = churn.encoded_features(test_rows, encoder)
+    if max_rows:
+        train_rows = churn.bounded_sample(train_rows, max_rows, seed=SEED)
+    prep = prepare.fit_prep_stats(train_rows)
+    prepared = prepare.apply_prep(train_rows, prep)
+    encoder = prepare.fit_encoder(prepared)
+    train = churn.encoded_features(prepared, encoder)
+    test = churn.encoded_features(prepare.apply_prep(split.filter(F.col("split") == "test"), prep), encoder)
     checkpoint_root(spark)
     balanced = churn.smote(train, seed=SEED).checkpoint()
-    return TrainingData(snapshot.stats, encoder, split, train, test, balanced)
+    return TrainingData(prep, encoder, train, test, balanced)
 
 
 def stratified_split_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +93,7 @@ def _test_scores(data: TrainingData, model: churn.ChurnModel) -> DataFrame:
 
 def _model_query(kind: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        data = training_data(spark, data_dir)
+        data = training_data(spark, data_dir, FIT_ROWS)
         return _test_scores(data, fit(data, kind))
 
     query.__name__ = f"churn_{kind}_query"
@@ -97,8 +109,14 @@ churn_boosted_query = _model_query("boosted_trees")
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where the selected model for a data folder is kept, under the shared checkpoint root."""
-    digest = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Where the selected model for the present files of a data folder is kept.
+
+    The folder lies under the shared checkpoint root.  Its name follows from
+    the input files and the library version, so a rewritten snapshot or a new
+    release never meets a model trained before it.
+    """
+    inputs = [table_version(read_table(spark, data_dir, t)) for t in ("customer_snapshot", "city_tiers")]
+    digest = hashlib.md5("|".join([data_dir.rstrip("/"), __version__, *inputs]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/shopsight-models/{digest}"
 
 
@@ -109,7 +127,7 @@ def train_and_select(spark: SparkSession, data_dir: str, model_dir: str | None =
     Returns the comparison table and the selected model.  Ties go to the
     model listed first.
     """
-    data = training_data(spark, data_dir)
+    data = training_data(spark, data_dir, FIT_ROWS)
     rows, models = [], {}
     for order, kind in enumerate(kinds):
         model = fit(data, kind)
@@ -146,7 +164,7 @@ def load_or_train(spark: SparkSession, data_dir: str, model_dir: str | None = No
     try:
         return churn.ChurnModel.load(spark, path)
     except FileNotFoundError:
-        _, model = train_and_select(spark, data_dir, path)
+        train_and_select(spark, data_dir, path)
         return churn.ChurnModel.load(spark, path)
 
 
@@ -167,9 +185,8 @@ def persist_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     path = default_model_dir(spark, data_dir) + "-roundtrip"
     model.save(path)
     reloaded = churn.ChurnModel.load(spark, path)
-    prepared = snap.prepared_table(spark, data_dir)
-    test_rows = churn.stratified_split(prepared, seed=SEED).filter(F.col("split") == "test")
-    test = churn.encoded_features(test_rows, model.encoder).cache()
+    test_rows = split_customers(spark, data_dir).filter(F.col("split") == "test")
+    test = churn.encoded_features(prepare.apply_prep(test_rows, model.prep), model.encoder).cache()
     before = model.probability(test).select("CustomerID", F.col("probability").alias("before"))
     after = reloaded.probability(test).select("CustomerID", F.col("probability").alias("after"))
     return before.join(after, "CustomerID")
@@ -178,24 +195,23 @@ def persist_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring -----------------------------------------------------------------------------
 
 
-def score_prepared(model: churn.ChurnModel, prepared: DataFrame) -> DataFrame:
-    """Churn probability (4 places) and risk band for prepared rows."""
-    feats = churn.encoded_features(prepared, model.encoder, keep=("CustomerID",))
+def score_customers(model: churn.ChurnModel, customers: DataFrame) -> DataFrame:
+    """Churn probability (4 places) and risk band of unprepared rows, prepared with the model's own statistics."""
+    feats = churn.encoded_features(prepare.apply_prep(customers, model.prep), model.encoder, keep=("CustomerID",))
     scored = model.probability(feats).select("CustomerID", round_half_even("probability", 4).alias("ChurnProbability"))
     return scored.withColumn("ChurnRiskBand", actions.risk_band("ChurnProbability"))
 
 
 def retention_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shopsight.plans import segmentation
-    from shopsight.sources import read_table
-
+    """Every customer's churn probability, risk band and retention action."""
     model = load_or_train(spark, data_dir)
-    prepared = snap.prepared_table(spark, data_dir)
-    scores = score_prepared(model, prepared)
-    seg = segmentation.named_segments(spark, data_dir, prepared)
-    rows = prepared.select("CustomerID", "PreferedOrderCat", "City").join(scores, "CustomerID").join(seg, "CustomerID", "left")
-    rules = read_table(spark, data_dir, "action_rules")
-    out = actions.next_best_action(rows, rules)
+    customers = snap.prepare_snapshot(spark, data_dir)
+    scores = score_customers(model, customers.deduped)
+    seg = segmentation.named_segments(spark, data_dir, customers.prepared)
+    rows = customers.prepared.select("CustomerID", "PreferedOrderCat", "City")
+    out = actions.next_best_action(
+        rows.join(scores, "CustomerID").join(seg, "CustomerID", "left"), read_table(spark, data_dir, "action_rules")
+    )
     return out.select("CustomerID", "SegmentName", "PreferedOrderCat", "City", "ChurnProbability", "ChurnRiskBand",
                       "RecommendedAction")
 
@@ -207,27 +223,26 @@ def band_segment_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_home_city(spark: SparkSession, data_dir: str, customers: DataFrame) -> DataFrame:
     """Replace City by the customer's own city and State by that city's; ``Unknown`` where there is none."""
-    from shopsight.sources import read_table
-
     cities = read_table(spark, data_dir, "customer_cities").groupBy("CustomerID").agg(F.min("City").alias("City"))
     states = read_table(spark, data_dir, "city_tiers").select(F.col("city").alias("City"), F.col("state").alias("State"))
     placed = customers.drop("City", "State").join(cities, "CustomerID", "left").join(states, "City", "left")
     return placed.withColumns({c: F.coalesce(c, F.lit("Unknown")) for c in ("City", "State")})
 
 
+def final_customers(spark: SparkSession, data_dir: str, model: churn.ChurnModel) -> DataFrame:
+    """Prepared columns, the customer's own city, segments, churn probability, band and action, joined by key."""
+    customers = snap.prepare_snapshot(spark, data_dir)
+    segmented = segmentation.segmented(spark, data_dir, customers.prepared)
+    scored = segmented.join(score_customers(model, customers.deduped), "CustomerID")
+    return actions.next_best_action(with_home_city(spark, data_dir, scored), read_table(spark, data_dir, "action_rules"))
+
+
 def customer_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final customer table as JSON records, written as JSON files and read back.
 
     A record holds every column under its own name; null and NaN become JSON null.
     """
-    from shopsight.plans import segmentation
-    from shopsight.session import scratch_path
-    from shopsight.sources import read_table
-    from shopsight.sources.tables import nan_to_null
-
-    scores = score_prepared(load_or_train(spark, data_dir), snap.prepared_table(spark, data_dir))
-    customers = with_home_city(spark, data_dir, segmentation.segmented(spark, data_dir).join(scores, "CustomerID"))
-    final = nan_to_null(actions.next_best_action(customers, read_table(spark, data_dir, "action_rules")))
+    final = nan_to_null(final_customers(spark, data_dir, load_or_train(spark, data_dir)))
     path = scratch_path(spark, "customer-export")
     final.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")).write.text(path)
     records = spark.read.text(path).withColumnRenamed("value", "record")
@@ -236,8 +251,6 @@ def customer_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_value_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each city, segment name and churn-risk band of the final customer table."""
-    from shopsight.operators import profile
-
     customers = with_home_city(spark, data_dir, retention_scoring_query(spark, data_dir))
     return profile.value_counts(customers, ["City", "SegmentName", "ChurnRiskBand"])
 
@@ -249,37 +262,23 @@ REQUEST_FIELDS = [
 ]
 
 
-def complete_requests(requests: DataFrame, prep: prepare.PrepStats, prepared_modes: dict) -> DataFrame:
-    """Fill absent fields and columns from stored medians and modes; one row per request id."""
+def complete_requests(requests: DataFrame, prep: prepare.PrepStats) -> DataFrame:
+    """Fill absent fields and columns with the stored medians and most frequent values; one row per request id."""
     once = requests.dropDuplicates(["request_id"])
-    cols = {}
-    for c in prepare.SNAPSHOT_COLUMNS + ["City", "State"]:
-        if c == "CustomerID":
-            cols[c] = F.col("request_id").alias("CustomerID")
-        elif c == "Churn":
-            cols[c] = F.lit(None).cast("int").alias("Churn")
-        elif c in once.columns:
-            fill = prep.medians.get(c, prepared_modes.get(c))
-            cols[c] = F.coalesce(F.col(c).cast("double"), F.lit(fill)).alias(c) if fill is not None else F.col(c)
-        elif c in prep.medians:
-            cols[c] = F.lit(prep.medians[c]).cast("double").alias(c)
-        else:
-            cols[c] = F.lit(prepared_modes.get(c)).alias(c)
-    out = once.select(*cols.values())
-    return out.withColumns({"Complain": F.col("Complain").cast("int"), "CityTier": F.col("CityTier").cast("int")})
-
-
-def scenario_modes(spark: SparkSession, data_dir: str) -> dict:
-    """Most frequent values of the columns a request never carries (one aggregate)."""
-    prepared = snap.prepared_table(spark, data_dir)
-    cats = ["CityTier", "Complain", *prepare.CATEGORICAL_COLUMNS]
-    row = prepared.agg(*[F.mode(c, deterministic=True).alias(c) for c in cats]).first()
-    return row.asDict()
-
-
-def score_requests(spark: SparkSession, requests: DataFrame, model: churn.ChurnModel, modes: dict) -> DataFrame:
-    records = complete_requests(requests, model.prep, modes)
-    prepared = prepare.apply_prep(records, model.prep)
+    fills = {**prep.modes, **prep.flags, **prep.medians}
+    cols = [F.col("request_id").alias("CustomerID"), F.lit(None).cast("int").alias("Churn")]
+    for c in [*prepare.SNAPSHOT_COLUMNS[2:], "City", "State"]:
+        fill = F.lit(fills[c])
+        if c in REQUEST_FIELDS:
+            fill = F.coalesce(F.when(~F.isnan(c), F.col(c)), fill.cast("double"))
+        kind = "int" if c in prep.flags else "double" if c in prep.medians else "string"
+        cols.append(fill.cast(kind).alias(c))
+    return once.select(*cols)
+
+
+def score_requests(requests: DataFrame, model: churn.ChurnModel) -> DataFrame:
+    """Churn estimate, verdict and risk band per request, from the saved model and its statistics alone."""
+    prepared = prepare.apply_prep(complete_requests(requests, model.prep), model.prep)
     feats = churn.encoded_features(prepared, model.encoder, keep=("CustomerID",))
     p = model.probability(feats).select(F.col("CustomerID").alias("request_id"), "probability")
     return p.select(
@@ -296,45 +295,24 @@ def score_scenarios(spark: SparkSession, data_dir: str, model_dir: str) -> DataF
     Fails with ``FileNotFoundError`` (naming the folder) when no model has
     been saved there; the model and its statistics are loaded once.
     """
-    from shopsight.sources import read_table
-
     model = churn.ChurnModel.load(spark, model_dir)
-    requests = read_table(spark, data_dir, "scoring_requests")
-    return score_requests(spark, requests, model, scenario_modes(spark, data_dir))
+    return score_requests(read_table(spark, data_dir, "scoring_requests"), model)
 
 
-def run_retention_stage(spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None = None) -> None:
-    """Write the final customer table and the customers per risk band and segment.
+def scenario_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_requests(read_table(spark, data_dir, "scoring_requests"), load_or_train(spark, data_dir))
 
-    The final table is the prepared table with the three segment labels,
-    the segment name, the churn probability, its band and the retention
-    action, all joined by CustomerID.
-    """
-    from shopsight.plans import segmentation
-    from shopsight.sources import read_table, write_table
 
+def run_retention_stage(spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None = None) -> None:
+    """Write the final customer table and the customers per risk band and segment."""
     out = out_dir.rstrip("/")
     model = churn.ChurnModel.load(spark, model_dir) if model_dir else load_or_train(spark, data_dir)
-    segmented = segmentation.segmented(spark, data_dir)
-    prepared = snap.prepared_table(spark, data_dir)
-    scores = score_prepared(model, prepared)
-    final = actions.next_best_action(
-        segmented.join(scores, "CustomerID"), read_table(spark, data_dir, "action_rules")
-    )
-    write_table(final, f"{out}/final_customers")
+    write_table(final_customers(spark, data_dir, model), f"{out}/final_customers")
     stored = spark.read.parquet(f"{out}/final_customers")
     summary = stored.groupBy("ChurnRiskBand", "SegmentName").agg(F.count(F.lit(1)).alias("customers"))
     write_table(summary, f"{out}/band_segment_summary")
 
 
-def scenario_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shopsight.sources import read_table
-
-    model = load_or_train(spark, data_dir)
-    requests = read_table(spark, data_dir, "scoring_requests")
-    return score_requests(spark, requests, model, scenario_modes(spark, data_dir))
-
-
 # --- The same results in plain SQL over the raw tables ------------------------
 
 STRATIFIED_SPLIT_SQL = snap.PREPARED_SNAPSHOT_CTES + f"""

@@ -140,7 +140,7 @@ def run_forecast_stage(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     trend = forecast.segment_trend(segmentation.segmented(spark, data_dir), "SegmentName", alpha, beta)
     report = {"curve": curve, "backtest": tests, "forecast": fc,
               "segment_trend": [r.asDict() for r in trend.collect()]}
-    write_small_json(f"{out}/lifecycle_forecast.json", report)
+    write_small_json(spark, f"{out}/lifecycle_forecast.json", report)
     return report
 
 

@@ -57,6 +57,11 @@ class PreparedSnapshot:
         return prepare.impute(self.deduped, self.stats.medians, self.stats.modes)
 
 
+def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first exported row of every customer, not yet prepared."""
+    return prepare.dedupe_customers(load_snapshot(spark, data_dir))
+
+
 def prepare_snapshot(spark: SparkSession, data_dir: str) -> PreparedSnapshot:
     enriched = load_snapshot(spark, data_dir)
     # Read by both fitting passes and by the projection: keep it.
@@ -166,8 +171,8 @@ def run_snapshot_stage(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     encoder = prepare.fit_encoder(prepared)
     write_table(prepare.apply_encoder(prepared, encoder), f"{out}/encoded_snapshot")
     summary = {"duplicates_removed": removed, "rows": prepared.count()}
-    write_small_json(f"{out}/prep_stats.json", {"prep": dataclasses.asdict(stats), "encoder": dataclasses.asdict(encoder)})
-    write_small_json(f"{out}/snapshot_summary.json", summary)
+    write_small_json(spark, f"{out}/prep_stats.json", {"prep": dataclasses.asdict(stats), "encoder": dataclasses.asdict(encoder)})
+    write_small_json(spark, f"{out}/snapshot_summary.json", summary)
     return summary
 
 

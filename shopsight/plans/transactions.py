@@ -99,7 +99,7 @@ def run_transaction_stage(spark: SparkSession, data_dir: str, out_dir: str) -> d
     out = out_dir.rstrip("/")
     coerced = coerced_lines(spark, data_dir)
     audit = transactions.cleaning_audit(coerced).first().asDict()
-    write_small_json(f"{out}/cleaning_audit.json", audit)
+    write_small_json(spark, f"{out}/cleaning_audit.json", audit)
 
     write_table(transactions.clean_transactions(coerced), f"{out}/clean_transactions", ["InvoiceMonth"])
     clean = spark.read.parquet(f"{out}/clean_transactions")

@@ -40,12 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at storage every executor can reach.
-    When it is unset (tests, a laptop) a folder under the system temporary
-    directory is chosen once and recorded in the session so later calls
-    agree.
+    When it is unset in a local session (tests, a laptop) a folder under the
+    system temporary directory is chosen once and recorded in the session so
+    later calls agree.  On a cluster such a folder would differ from machine
+    to machine, so the setting is required there.
     """
     current = spark.conf.get(_CHECKPOINT_KEY, None)
     if not current:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         current = os.path.join("/tmp", "shopsight-checkpoints")
         spark.conf.set(_CHECKPOINT_KEY, current)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -5,6 +5,7 @@ from shopsight.sources.tables import (
     read_result,
     read_table,
     table_path,
+    table_version,
     write_json_report,
     write_table,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "read_table",
     "resolve_columns",
     "table_path",
+    "table_version",
     "union_extracts",
     "write_json_report",
     "write_table",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +59,40 @@ def write_json_report(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
-def write_small_json(path: str, document: dict) -> None:
-    """Write a small driver-side document (counts, fitted statistics) as JSON.
+def table_version(table: DataFrame) -> str:
+    """Digest of the files a table was read from: paths, sizes and modification times.
 
-    Only bounded summaries are written this way; tables go through Spark.
+    It changes as soon as a file is added or rewritten, even under its old name.
     """
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(document, fh, indent=2, sort_keys=True, default=str)
+    meta = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = table.select(*meta).distinct()
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
+    return f"{row.n}-{(row.h or 0) & (2**64 - 1):016x}"
 
 
-def read_small_json(path: str) -> dict:
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text document through Spark, so that any file system Spark reaches can hold it."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a document written by ``write_text``; None if it does not exist."""
+    stored = read_result(spark, path, T.StructType([T.StructField("value", T.StringType())]), "text")
+    lines = [r[0] for r in stored.collect()]
+    return "\n".join(lines) if lines else None
+
+
+def write_small_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small document (counts, fitted statistics) as one line of JSON.
+
+    Only bounded summaries are written this way; tables are written by Spark's own writers.
+    """
+    write_text(spark, path, json.dumps(document, sort_keys=True, default=str))
+
+
+def read_small_json(spark: SparkSession, path: str) -> dict:
+    """Read a document written by ``write_small_json``."""
+    text = read_text(spark, path)
+    if text is None:
+        raise FileNotFoundError(path)
+    return json.loads(text)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from shopsight import __version__
 from shopsight.operators import transactions
 from shopsight.session import checkpoint_root
-from shopsight.sources import coerce_types, read_table, resolve_columns, table_path
+from shopsight.sources import coerce_types, read_table, resolve_columns, table_path, table_version
 
 CLEAN_SCHEMA = T.StructType(
     [
@@ -55,9 +55,15 @@ MONTHLY_SCHEMA = T.StructType(
 )
 
 
-def stream_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A stable folder for one job's sink and checkpoint, below the shared checkpoint root."""
-    digest = hashlib.md5(f"{data_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
+def stream_folder(spark: SparkSession, data_dir: str, job: str, *tables: str) -> str:
+    """The folder of one job's sink and checkpoint for the present files of ``tables``.
+
+    A file stream remembers names only and would pass over a file rewritten
+    under its old name.  Such a file gets a fresh folder here and is read
+    from the start, while a restart over unchanged files resumes.
+    """
+    versions = [table_version(read_table(spark, data_dir, t)) for t in tables]
+    digest = hashlib.md5("|".join([data_dir.rstrip("/"), __version__, *versions]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/shopsight-streams/{digest}/{job}"
 
 
@@ -99,7 +105,7 @@ def read_clean_table(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_transaction_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run (or resume) the ingest stream over ``invoice_lines`` to the end, return the table."""
-    folder = stream_folder(spark, data_dir, "clean_transactions")
+    folder = stream_folder(spark, data_dir, "clean_transactions", "invoice_lines")
     schema = read_table(spark, data_dir, "invoice_lines").schema
     raw = extract_stream(spark, table_path(data_dir, "invoice_lines"), schema)
     query = start_clean_stream(raw, f"{folder}/table", f"{folder}/_checkpoint")
@@ -181,7 +187,7 @@ def read_monthly_table(spark: SparkSession, state: str) -> DataFrame:
 
 def stream_monthly_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run (or resume) the monthly revenue stream over ``invoice_lines``, return the table."""
-    folder = stream_folder(spark, data_dir, "monthly_revenue")
+    folder = stream_folder(spark, data_dir, "monthly_revenue", "invoice_lines")
     schema = read_table(spark, data_dir, "invoice_lines").schema
     raw = extract_stream(spark, table_path(data_dir, "invoice_lines"), schema)
     query = start_monthly_stream(raw, f"{folder}/state", f"{folder}/_checkpoint")

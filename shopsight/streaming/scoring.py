@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopsight.operators.churn import ChurnModel
 from shopsight.plans import churn as churn_plan
 from shopsight.sources import read_table, table_path
 from shopsight.streaming.ingest import extract_stream, stream_folder
@@ -19,9 +20,9 @@ from shopsight.streaming.ingest import extract_stream, stream_folder
 RESULT_SCHEMA = "request_id bigint, probability_pct double, verdict string, risk_band string"
 
 
-def start_scoring_stream(spark: SparkSession, requests: DataFrame, model, modes: dict, sink: str, checkpoint: str,
+def start_scoring_stream(requests: DataFrame, model: ChurnModel, sink: str, checkpoint: str,
                          available_now: bool = True):
-    scored = churn_plan.score_requests(spark, requests, model, modes)
+    scored = churn_plan.score_requests(requests, model)
     writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(sink)
@@ -30,10 +31,9 @@ def start_scoring_stream(spark: SparkSession, requests: DataFrame, model, modes:
 def stream_scenario_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run (or resume) the scoring stream over ``scoring_requests``, return all results."""
     model = churn_plan.load_or_train(spark, data_dir)
-    modes = churn_plan.scenario_modes(spark, data_dir)
-    folder = stream_folder(spark, data_dir, "scenario_scoring")
+    folder = stream_folder(spark, data_dir, "scenario_scoring", "scoring_requests", "customer_snapshot", "city_tiers")
     schema = read_table(spark, data_dir, "scoring_requests").schema
     requests = extract_stream(spark, table_path(data_dir, "scoring_requests"), schema)
-    query = start_scoring_stream(spark, requests, model, modes, f"{folder}/table", f"{folder}/_checkpoint")
+    query = start_scoring_stream(requests, model, f"{folder}/table", f"{folder}/_checkpoint")
     query.awaitTermination()
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{folder}/table")

@@ -195,7 +195,7 @@ CATCH_UP_FILES_PER_MERGE = 64
 
 def rfm_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every pending extract file of ``invoice_lines`` and return the RFM table."""
-    state = stream_folder(spark, data_dir, "rfm_upsert")
+    state = stream_folder(spark, data_dir, "rfm_upsert", "invoice_lines")
     lines = read_table(spark, data_dir, "invoice_lines")
     apply_pending(spark, lines, state, CATCH_UP_FILES_PER_MERGE)
     return read_rfm(spark, state)

@@ -14,12 +14,12 @@ from shopsight.plans import churn, snapshot
 
 @pytest.fixture
 def scored(monkeypatch):
-    def scores(model, prepared):
-        rows = prepared.select("CustomerID", hash_fraction(1, "CustomerID").alias("ChurnProbability"))
+    def scores(model, customers):
+        rows = customers.select("CustomerID", hash_fraction(1, "CustomerID").alias("ChurnProbability"))
         return rows.withColumn("ChurnRiskBand", actions.risk_band("ChurnProbability"))
 
     monkeypatch.setattr(churn, "load_or_train", lambda *a, **k: None)
-    monkeypatch.setattr(churn, "score_prepared", scores)
+    monkeypatch.setattr(churn, "score_customers", scores)
 
 
 def test_export_holds_every_customer_and_column(spark, sf0001, scored):
