@@ -1,6 +1,6 @@
-"""Basket analysis: which top products are bought together, and how reliably.
+"""Basket analysis: which products are bought together, and what to offer a buyer next.
 
-The pair count is bounded by design: only the ``top_n`` products with the
+For affinities the pair count is bounded by design: only the ``top_n`` products with the
 most lines take part, so an invoice contributes at most top_n*(top_n-1)/2
 pairs however large it is, and the product lookups that are broadcast hold
 at most ``top_n`` rows.
@@ -109,3 +109,52 @@ def affinity_document(affinity: DataFrame) -> DataFrame:
             ),
         ).alias("targets")
     )
+
+
+# Stock codes of charges that are no products: postage, manual entries and adjustments.
+CHARGE_CODES = ["POST", "M", "ADJUST"]
+
+
+def product_recommendations(clean: DataFrame, per_customer: int = 5, min_support: int = 5) -> DataFrame:
+    """Products each customer never bought that go best with something they did buy.
+
+    The confidence of an offer is the highest share, over the customer's
+    products, of invoices with that product that also hold the offered one;
+    ``because`` names that product.  Pairs on fewer than ``min_support``
+    invoices are ignored, and so are, before any pair is formed, products on
+    fewer invoices than that.
+
+    Of a product's companions, best first, a customer with n products can
+    need only the first n + ``per_customer``: at most n are owned already and
+    fewer than ``per_customer`` others may rank before an offer that is kept.
+    The rest are never joined, and the result is the same.
+    """
+    lines = clean.filter(
+        F.col("Invoice").isNotNull() & F.col("Description").isNotNull() & ~F.col("StockCode").isin(*CHARGE_CODES)
+    )
+    items = lines.select("Invoice", F.col("Description").alias("product")).distinct()
+    common = items.groupBy("product").agg(F.count(F.lit(1)).alias("invoices")).filter(F.col("invoices") >= min_support)
+    baskets = items.join(common.select("product"), "product", "left_semi")
+    pairs = (
+        baskets.withColumnRenamed("product", "because").join(baskets, "Invoice").filter("because != product")
+        .groupBy("because", "product").agg(F.count(F.lit(1)).alias("support")).filter(F.col("support") >= min_support)
+        .join(common.withColumnRenamed("product", "because"), "because")
+        .select("because", "product", (100.0 * F.col("support") / F.col("invoices")).alias("confidence"))
+    )
+    # One array per product, no longer than the catalogue.
+    companions = pairs.groupBy("because").agg(
+        F.array_sort(F.collect_list(F.struct((-F.col("confidence")).alias("less"), "product"))).alias("companions")
+    )
+    owned = lines.select("CustomerID", F.col("Description").alias("because")).distinct()
+    needed = owned.groupBy("CustomerID").agg((F.count(F.lit(1)) + per_customer).cast("int").alias("needed"))
+    offered = owned.join(needed, "CustomerID").join(companions, "because").select(
+        "CustomerID", "because", F.inline(F.slice("companions", F.lit(1), F.col("needed")))
+    )
+    offers = offered.groupBy("CustomerID", "product").agg(F.min(F.struct("less", "because")).alias("best"))
+    fresh = offers.join(owned.withColumnRenamed("because", "product"), ["CustomerID", "product"], "left_anti")
+    # A customer has at most one offer per product of the catalogue.
+    order = Window.partitionBy("CustomerID").orderBy("best.less", "product")
+    return (
+        fresh.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_customer)
+        .select("CustomerID", "rank", "product", (-F.col("best.less")).alias("confidence"), "best.because")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions import attach_scalars, round_half_even, safe_ratio, whole_days_between
+from shopsight.session import checkpoint_root
 
 
 def is_cancellation(invoice: Column) -> Column:
@@ -85,8 +86,11 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     Recency is counted in whole days from the customer's last purchase to the
     snapshot (latest purchase overall plus one day).  Country is the most
     frequent non-null country of the customer's lines, ties to the smallest
-    text, ``Unknown`` when none is known.
+    text, ``Unknown`` when none is known.  The aggregate is checkpointed:
+    the latest purchase of all then comes from one row per customer instead
+    of a second scan of the lines.
     """
+    checkpoint_root(clean.sparkSession)
     per_customer = clean.groupBy("CustomerID").agg(
         F.count_distinct("Invoice").alias("Frequency"),
         F.sum("Revenue").alias("Monetary"),
@@ -94,8 +98,9 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
         F.max("InvoiceDate").alias("LastPurchase"),
         F.sum("Quantity").alias("TotalItems"),
         F.mode("Country", deterministic=True).alias("Country"),
-    )
-    return attach_scalars(per_customer, snapshot_date(clean)).select(
+    ).checkpoint()
+    latest = snapshot_date(per_customer.select(F.col("LastPurchase").alias("InvoiceDate")))
+    return attach_scalars(per_customer, latest).select(
         "CustomerID",
         whole_days_between("LastPurchase", "snapshot_ts").alias("Recency"),
         "Frequency",
@@ -111,19 +116,49 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue(clean: DataFrame) -> DataFrame:
-    """Revenue, distinct orders and distinct customers per calendar month."""
+def monthly_figures(clean: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and customers, and the latest invoice time per calendar month."""
     return (
         clean.groupBy(F.col("InvoiceMonth").alias("month"))
         .agg(
             F.sum("Revenue").cast("decimal(28,2)").alias("revenue"),
             F.count_distinct("Invoice").alias("orders"),
             F.count_distinct("CustomerID").alias("customers"),
+            F.max("InvoiceDate").alias("last_invoice"),
         )
         .orderBy("month")
     )
 
 
+def monthly_revenue(clean: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and distinct customers per calendar month."""
+    return monthly_figures(clean).drop("last_invoice")
+
+
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month return in later months, and what they spend.
+
+    One row per cohort and month since with any line.  Lines are summed per
+    customer and month first, so the window that finds a customer's first
+    month sees at most one row per calendar month, however many lines a
+    wholesaler has.
+    """
+    monthly = clean.groupBy("CustomerID", "InvoiceMonth").agg(F.sum("Revenue").alias("revenue"))
+    cohort = F.min("InvoiceMonth").over(Window.partitionBy("CustomerID"))
+    since = F.months_between("InvoiceMonth", "cohort").cast("int")
+    figures = (
+        monthly.withColumn("cohort", cohort)
+        .groupBy("cohort", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+    )
+    # One row per pair of calendar months; everybody is active in month 0.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return figures.withColumn("cohort_size", size).select(
+        "cohort", "months_since", "cohort_size", "active",
+        (100.0 * F.col("active") / F.col("cohort_size")).alias("retention_pct"), "revenue",
+    )
+
+
 def dataset_summary(clean: DataFrame) -> DataFrame:
     """One-row overview of the clean lines."""
     return clean.agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopsight import __version__
 from shopsight.functions import round_half_even
-from shopsight.operators import actions, churn, evaluation, prepare, profile
+from shopsight.operators import actions, churn, drift, evaluation, prepare, profile
 from shopsight.plans import segmentation
 from shopsight.plans import snapshot as snap
 from shopsight.session import checkpoint_root, scratch_path
@@ -303,6 +303,13 @@ def scenario_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(read_table(spark, data_dir, "scoring_requests"), load_or_train(spark, data_dir))
 
 
+def feature_drift_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's scoring requests differ from the customer snapshot, feature by feature."""
+    requests = read_table(spark, data_dir, "scoring_requests").dropDuplicates(["request_id"])
+    customers = prepare.dedupe_customers(read_table(spark, data_dir, "customer_snapshot"))
+    return drift.feature_drift(requests, customers, REQUEST_FIELDS, "requested_at")
+
+
 def run_retention_stage(spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None = None) -> None:
     """Write the final customer table and the customers per risk band and segment."""
     out = out_dir.rstrip("/")
@@ -337,6 +344,29 @@ SELECT r.CustomerID, r.Churn, CASE WHEN r.r <= q.q THEN 'test' ELSE 'train' END
 FROM ranked r JOIN quota q ON q.Churn = r.Churn
 """
 
+FEATURE_DRIFT_SQL = f"""
+WITH requests AS (SELECT DISTINCT ON (request_id) * FROM scoring_requests),
+customers AS (SELECT DISTINCT ON (CustomerID) * FROM customer_snapshot ORDER BY CustomerID, file_row),
+a AS (UNPIVOT (SELECT CAST(date_trunc('month', requested_at) AS DATE) AS month,
+                      {", ".join(f"coalesce(CAST({c} AS DOUBLE), 'nan') AS {c}" for c in REQUEST_FIELDS)} FROM requests)
+      ON {", ".join(REQUEST_FIELDS)} INTO NAME feature VALUE x),
+b AS (UNPIVOT (SELECT {", ".join(f"coalesce(CAST({c} AS DOUBLE), 'nan') AS {c}" for c in REQUEST_FIELDS)} FROM customers)
+      ON {", ".join(REQUEST_FIELDS)} INTO NAME feature VALUE x),
+points AS (SELECT DISTINCT month, feature, x FROM a WHERE NOT isnan(x)
+           UNION SELECT DISTINCT m.month, feature, x FROM b, (SELECT DISTINCT month FROM a) m WHERE NOT isnan(x)),
+gaps AS (SELECT month, feature, x,
+                (SELECT avg(CASE WHEN a.x <= p.x THEN 1.0 ELSE 0 END) FROM a
+                 WHERE a.month = p.month AND a.feature = p.feature AND NOT isnan(a.x))
+              - (SELECT avg(CASE WHEN b.x <= p.x THEN 1.0 ELSE 0 END) FROM b
+                 WHERE b.feature = p.feature AND NOT isnan(b.x)) AS gap
+         FROM points p),
+missing AS (SELECT feature, 100.0::DOUBLE * count(*) FILTER (WHERE isnan(x)) / count(*) AS pct FROM b GROUP BY 1)
+SELECT a.month, a.feature, count(*) AS requests, 100.0::DOUBLE * count(*) FILTER (WHERE isnan(a.x)) / count(*) AS missing_pct,
+       any_value(missing.pct) AS snapshot_missing_pct,
+       (SELECT max(abs(gap)) FROM gaps g WHERE g.month = a.month AND g.feature = a.feature) AS distance
+FROM a JOIN missing USING (feature) GROUP BY a.month, a.feature
+"""
+
 CLASS_WEIGHTS_SQL = STRATIFIED_SPLIT_SQL.replace(
     "SELECT r.CustomerID, r.Churn, CASE WHEN r.r <= q.q THEN 'test' ELSE 'train' END AS split\n"
     "FROM ranked r JOIN quota q ON q.Churn = r.Churn",

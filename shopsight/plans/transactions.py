@@ -13,10 +13,13 @@ tables; the test-suite runs them in DuckDB as an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsight.operators import basket, transactions
-from shopsight.sources import read_table, union_extracts, write_json_report, write_table
+from shopsight.session import checkpoint_root, scratch_path
+from shopsight.sources import read_extract_files, read_table, union_extracts, write_json_report, write_table
 from shopsight.sources.tables import write_small_json
+from shopsight.sources.transactions import TRANSACTION_COLUMNS
 
 EXTRACT_TABLES = ("invoice_lines", "legacy_invoice_lines")
 
@@ -35,6 +38,20 @@ def transaction_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(spark, data_dir)
 
 
+def append_extracts(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Append all CSV extracts of a folder, each line with its extract's name and number of lines.
+
+    Writes the appended lines (``extract_lines``) and the lines per extract
+    (``extract_sizes``) to ``out_dir`` and returns both joined.
+    """
+    out = out_dir.rstrip("/")
+    write_table(read_extract_files(spark, folder), f"{out}/extract_lines")
+    lines = spark.read.parquet(f"{out}/extract_lines")
+    write_table(lines.groupBy("file").agg(F.count(F.lit(1)).alias("file_rows")), f"{out}/extract_sizes")
+    sizes = spark.read.parquet(f"{out}/extract_sizes")
+    return lines.join(sizes, "file").select("file", "file_rows", *TRANSACTION_COLUMNS)
+
+
 def customer_rfm_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.customer_rfm(clean_lines(spark, data_dir))
 
@@ -64,8 +81,21 @@ def partial_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mom_delta_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
-    return transactions.mom_delta(transactions.monthly_revenue(clean), transactions.partial_month(clean))
+    checkpoint_root(spark)
+    months = transactions.monthly_figures(clean_lines(spark, data_dir)).checkpoint()  # read twice below
+    last = transactions.partial_month(months.select(F.col("last_invoice").alias("InvoiceDate")))
+    return transactions.mom_delta(months, last)
+
+
+def cohort_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.cohort_retention(clean_lines(spark, data_dir))
+
+
+def product_recommendations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new products for every buyer, written as a table and read back."""
+    path = scratch_path(spark, "product-recommendations")
+    write_table(basket.product_recommendations(clean_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def trailing_series_query(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
@@ -201,6 +231,34 @@ SELECT InvoiceMonth AS month, CAST(sum(Revenue) AS DECIMAL(28,2)) AS revenue,
 FROM clean GROUP BY InvoiceMonth ORDER BY month
 """
 
+COHORT_RETENTION_SQL = CLEAN_LINES_SQL + r"""
+, firsts AS (SELECT CustomerID, min(InvoiceMonth) AS cohort FROM clean GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, InvoiceMonth) AS INTEGER) AS months_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT CustomerID) AS active,
+       100.0::DOUBLE * count(DISTINCT CustomerID) / any_value(cohort_size) AS retention_pct,
+       CAST(sum(Revenue) AS DECIMAL(28,2)) AS revenue
+FROM clean JOIN firsts USING (CustomerID) JOIN sizes USING (cohort)
+GROUP BY 1, 2
+"""
+
+PRODUCT_RECOMMENDATIONS_SQL = CLEAN_LINES_SQL + r"""
+, bought AS (SELECT DISTINCT Invoice, CustomerID, Description AS p FROM clean
+             WHERE Invoice IS NOT NULL AND Description IS NOT NULL AND StockCode NOT IN ('POST', 'M', 'ADJUST')),
+items AS (SELECT DISTINCT Invoice, p FROM bought),
+owned AS (SELECT DISTINCT CustomerID, p FROM bought),
+per_product AS (SELECT p, count(*) AS n FROM items GROUP BY 1),
+pairs AS (SELECT x.p AS a, y.p AS b, count(*) AS support FROM items x JOIN items y ON x.Invoice = y.Invoice AND x.p <> y.p
+          GROUP BY 1, 2 HAVING count(*) >= 5),
+scores AS (SELECT a, b, 100.0::DOUBLE * support / n AS confidence FROM pairs JOIN per_product ON p = a),
+offers AS (SELECT CustomerID, b AS product, confidence, a AS because,
+                  row_number() OVER (PARTITION BY CustomerID, b ORDER BY confidence DESC, a) AS r
+           FROM owned JOIN scores ON a = p
+           WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.CustomerID = owned.CustomerID AND o.p = b)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY confidence DESC, product) AS rank FROM offers WHERE r = 1)
+SELECT CustomerID, CAST(rank AS INTEGER) AS rank, product, confidence, because FROM ranked WHERE rank <= 5
+"""
+
 DATASET_SUMMARY_SQL = CLEAN_LINES_SQL + r"""
 SELECT count(*) AS clean_rows, count(DISTINCT CustomerID) AS customers, count(DISTINCT Description) AS products,
        min(InvoiceDate) AS first_date, max(InvoiceDate) AS last_date,

@@ -15,6 +15,7 @@ from shopsight.sources.transactions import (
     MissingColumnsError,
     coerce_types,
     read_csv_extract,
+    read_extract_files,
     read_parquet_extracts,
     resolve_columns,
     union_extracts,
@@ -27,6 +28,7 @@ __all__ = [
     "coerce_types",
     "nan_to_null",
     "read_csv_extract",
+    "read_extract_files",
     "read_parquet_extracts",
     "read_result",
     "read_table",

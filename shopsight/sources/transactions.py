@@ -10,6 +10,7 @@ extract holds typed columns.  ``resolve_columns`` renames headers,
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,12 +137,42 @@ def read_parquet_extracts(spark: SparkSession, paths: Iterable[str]) -> DataFram
     return union_extracts(spark.read.parquet(p) for p in paths)
 
 
-def read_csv_extract(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read a raw CSV extract with every column as text (no type inference)."""
+def read_csv_extract(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """Read raw CSV extracts of one header with every column as text, quoted line breaks included."""
     return (
         spark.read.option("header", True)
         .option("encoding", encoding)
         .option("escape", '"')
-        .option("inferSchema", False)
+        .option("multiLine", True)
         .csv(path)
     )
+
+
+def read_extract_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """All lines of the CSV extracts in ``folder``, typed, with the name of the extract in ``file``.
+
+    An extract is one CSV file, or a folder of part files, directly inside
+    ``folder``; its name is that entry's, without ``.csv`` and without the
+    ``file=`` of a partition folder.  Extracts may differ in header spelling
+    and column order: those with equal headers are read together, so the plan
+    grows with the number of headers and not of files.  A missing column
+    raises ``MissingColumnsError`` naming the extract.  Empty text is null.
+    """
+    # Only the names are read here, one row per file.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path").collect()
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in sorted(r.path for r in files):
+        by_header.setdefault(tuple(read_csv_extract(spark, path, encoding).columns), []).append(path)
+    if not by_header:
+        raise ValueError(f"no extracts in {folder}")
+    entry = F.split_part(F.col("_metadata.file_path"), F.lit(f"/{folder.rstrip('/').split('/')[-1]}/"), F.lit(-1))
+    name = F.regexp_replace(F.split_part(entry, F.lit("/"), F.lit(1)), r"^file=|\.csv$", "")
+    frames = []
+    for paths in by_header.values():
+        raw = read_csv_extract(spark, paths, encoding)
+        try:
+            lines = resolve_columns(raw.withColumn("file", name), passthrough=["file"])
+        except MissingColumnsError as err:
+            raise MissingColumnsError(f"{', '.join(paths)}: {err}") from None
+        frames.append(coerce_types(lines, passthrough=["file"]))
+    return functools.reduce(DataFrame.unionByName, frames)

@@ -233,3 +233,18 @@ def test_scoring_without_a_saved_model_fails_clearly(spark, sf0001, tmp_path):
 
     with pytest.raises(FileNotFoundError, match="no saved churn model"):
         churn_plan.score_scenarios(spark, sf0001, str(tmp_path / "missing"))
+
+
+@pytest.mark.parametrize("limit", [5000, 100])
+def test_ward_tree_joins_every_group_once(spark, limit):
+    xs = np.round(np.random.default_rng(3).normal(size=(400, 3)), 1)
+    steps = clustering.ward_tree(_points(spark, xs), leaves=15, exact_limit=limit, summaries=150).orderBy("step").toPandas()
+    assert sorted([*steps.left, *steps.right]) == list(range(28)) and (steps.left < steps.right).all()
+    assert steps.height.is_monotonic_increasing and steps["size"].iloc[-1] == 400
+    exact = sorted(c for c, _, _ in clustering.ward_merges(xs, np.ones(400)))[-14:]
+    assert (steps.height ** 2).sum() == pytest.approx(2 * sum(exact), rel=1e-9 if limit == 5000 else 0.05)
+
+
+def test_ward_tree_of_few_equal_rows(spark):
+    steps = clustering.ward_tree(_points(spark, np.zeros((3, 2)))).collect()
+    assert [tuple(s) for s in steps] == [(1, steps[0].left, steps[0].right, 0.0, 2), (2, steps[1].left, 3, 0.0, 3)]
