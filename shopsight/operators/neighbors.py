@@ -58,8 +58,8 @@ def block_join(
     pair of blocks is processed: each left row is copied once per right
     block and vice versa (block count, not row count, copies), and the pair
     ``(i, j)`` of blocks is one grouped task.  With ``block_col`` the rows
-    already carry their block, and ``pairs`` (columns ``_bi``, ``_bj``; a
-    bounded table, broadcast) lists the only block pairs to process.
+    already carry their block, and ``pairs`` (columns ``_bi``, ``_bj``) lists
+    the only block pairs to process.
     """
     ship_package(left.sparkSession)
     if block_col is None:
@@ -74,7 +74,7 @@ def block_join(
             "_bi", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))
         )
     else:
-        plan = F.broadcast(pairs.select("_bi", "_bj"))
+        plan = pairs.select("_bi", "_bj")
         lb = left.withColumnRenamed(block_col, "_bi").join(plan, "_bi")
         rb = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns if c != block_col], F.col(block_col).alias("_bj"))
         rb = rb.join(plan, "_bj")
@@ -181,6 +181,37 @@ def spatial_blocks(points: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, seed
     ).drop("_size")
 
 
+def near_block_pairs(blocked: DataFrame, reach: DataFrame | float) -> DataFrame:
+    """Pairs of blocks that can hold rows within reach of each other.
+
+    ``blocked`` comes from ``spatial_blocks``; ``reach`` is one distance, or a
+    table of one per region (``_region``, ``reach``).  Regions are compared by
+    their centres and radii: the triangle inequality rules out the pairs too
+    far apart.  Only the region table, bounded by ``max_regions``, reaches the
+    driver; regions are matched with their blocks by a join.
+    """
+    spark = blocked.sparkSession
+    d = int(blocked.select(F.size("f")).first()[0])
+    centres = blocked.groupBy("_region").agg(*[F.avg(F.col("f")[i]).alias(f"m{i}") for i in range(d)])
+    radius = F.sqrt(sum((F.col("f")[i] - F.col(f"m{i}")) * (F.col("f")[i] - F.col(f"m{i}")) for i in range(d)))
+    spread = blocked.join(F.broadcast(centres), "_region").groupBy("_region").agg(F.max(radius).alias("r"))
+    stats = centres.join(spread, "_region")
+    stats = stats.join(reach, "_region") if isinstance(reach, DataFrame) else stats.withColumn("reach", F.lit(float(reach)))
+    table = stats.toPandas()
+    ids, rad, up = (table[c].to_numpy() for c in ("_region", "r", "reach"))
+    cen = table[[f"m{i}" for i in range(d)]].to_numpy(dtype=float)
+    near = []
+    for i in range(len(ids)):
+        gap = np.sqrt(((cen - cen[i]) ** 2).sum(1)) - rad - rad[i]
+        hits = ids[gap <= up[i] + 1e-8]
+        near.append(pd.DataFrame({"_ri": np.full(len(hits), ids[i]), "_rj": hits}))
+    regions = spark.createDataFrame(pd.concat(near, ignore_index=True).astype("int32"))
+    blocks = blocked.select("_region", "_block").distinct()
+    left = blocks.select(F.col("_region").alias("_ri"), F.col("_block").alias("_bi"))
+    right = blocks.select(F.col("_region").alias("_rj"), F.col("_block").alias("_bj"))
+    return regions.join(left, "_ri").join(right, "_rj").select("_bi", "_bj")
+
+
 def knn_join(
     points: DataFrame,
     k: int = 10,
@@ -197,12 +228,11 @@ def knn_join(
     ranking, so equal distances tie deterministically; a row never counts as
     its own neighbour even at distance 0.
 
-    With ``prune`` rows are grouped into spatial blocks.  A
+    With ``prune`` rows are grouped into spatial regions of blocks.  A
     first pass finds each row's k nearest within its own block; the largest
-    such k-th distance of a block bounds how far its rows' true neighbours
-    can be.  A second pass visits only the block pairs whose centre distance
-    minus both radii is within that bound (the triangle inequality rules
-    the rest out), so the work tracks the local density instead of the
+    such k-th distance of a region bounds how far its rows' true neighbours
+    can be.  A second pass visits only the blocks of regions within that
+    bound (see ``near_block_pairs``), so the work tracks the local density instead of the
     square of the row count.  Without ``prune`` every block pair is visited.
     By default pruning is used once the rows fill more than
     ``prune_above_blocks`` blocks; below that, visiting all pairs is cheaper
@@ -214,64 +244,48 @@ def knn_join(
     topk = _local_topk_fn(k, places)
     if prune is None:
         prune = _blocks(sel.count(), block_rows) > prune_above_blocks
-    if not prune:
+    if not prune or sel.isEmpty():
         return _top_k(block_join(sel, sel, "id", topk, KNN_SCHEMA, block_rows), k, key)
 
     from shopsight.session import checkpoint_root
 
     checkpoint_root(points.sparkSession)
     blocked = spatial_blocks(sel, block_rows).checkpoint()
-    d = int(blocked.select(F.size("f")).first()[0]) if blocked.take(1) else 0
-    if d == 0:
-        return _top_k(points.sparkSession.createDataFrame([], KNN_SCHEMA), k, key)
-    cents = blocked.groupBy("_block").agg(*[F.avg(F.col("f")[i]).alias(f"m{i}") for i in range(d)],
-                                          F.count(F.lit(1)).alias("n"))
-    with_c = blocked.join(F.broadcast(cents), "_block")
-    radius = F.sqrt(sum((F.col("f")[i] - F.col(f"m{i}")) * (F.col("f")[i] - F.col(f"m{i}")) for i in range(d)))
-    spreads = with_c.groupBy("_block").agg(F.max(radius).alias("r"))
-    spark = points.sparkSession
     own_pairs = blocked.select(F.col("_block").alias("_bi")).distinct().withColumn("_bj", F.col("_bi"))
     block_sel = blocked.select("id", "f", "_block")
     first = block_join(block_sel, block_sel, "id", topk, KNN_SCHEMA, pairs=own_pairs, block_col="_block").checkpoint()
     per_id = first.groupBy("id").agg(F.count(F.lit(1)).alias("c"), F.max("distance").alias("kth"))
-    bound = (
-        blocked.select("id", "_block")
-        .join(per_id, "id", "left")
-        .groupBy("_block")
-        .agg(F.max(F.when(F.coalesce(F.col("c"), F.lit(0)) >= k, F.col("kth")).otherwise(F.lit(float("inf")))).alias("u"))
+    # How far the true neighbours of a region's rows can be; unbounded if a block holds too few rows to tell.
+    far = F.when(F.coalesce(F.col("c"), F.lit(0)) >= k, F.col("kth")).otherwise(F.lit(float("inf")))
+    reach = blocked.select("id", "_region").join(per_id, "id", "left").groupBy("_region").agg(F.max(far).alias("reach"))
+    others = near_block_pairs(blocked, reach).filter("_bi != _bj")
+    local = first.unionByName(
+        block_join(block_sel, block_sel, "id", topk, KNN_SCHEMA, pairs=others, block_col="_block")
     )
-    # One row per block: centres, radii and bounds (a bounded summary).
-    stats = cents.join(spreads, "_block").join(bound, "_block").collect()
-    ids = np.array([r["_block"] for r in stats])
-    cen = np.array([[r[f"m{i}"] for i in range(d)] for r in stats], dtype=float)
-    rad = np.array([r["r"] for r in stats], dtype=float)
-    up = np.array([r["u"] for r in stats], dtype=float)
-    pairs = []
-    for i in range(len(ids)):
-        gap = np.sqrt(((cen - cen[i]) ** 2).sum(1)) - rad - rad[i]
-        for j in np.flatnonzero(gap <= up[i] + 1e-8):
-            if j != i:
-                pairs.append((int(ids[i]), int(ids[j])))
-    local = first
-    if pairs:
-        plan = spark.createDataFrame(pairs, "_bi long, _bj long")
-        local = first.unionByName(
-            block_join(block_sel, block_sel, "id", topk, KNN_SCHEMA, pairs=plan, block_col="_block")
-        )
     return _top_k(local, k, key)
 
 
+# Rows on each side of a tile of distance sums once there are enough rows to keep all cores busy.
+TILE_ROWS = 16_000
 DISTANCE_SUM_SCHEMA = "id long, cluster int, dist_sum double, weight double"
 
 
 def cluster_distance_sums(
     points: DataFrame, key: str = "id", label: str = "cluster", weight: str = "w", features: str = "features",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
-    """For every row: the weighted sum of distances to the rows of each cluster."""
+    """For every row: the weighted sum of distances to the rows of each cluster.
+
+    Every row is copied once per opposite block, so blocks are as large as
+    leaves a few tiles per core, up to ``TILE_ROWS``.
+    """
     sel = points.select(F.col(key).alias("id"), F.col(label).cast("int").alias("c"),
                         F.col(weight).cast("double").alias("w"), F.col(features).alias("f"))
 
+    if block_rows is None:
+        per_core = math.ceil(sel.count() / math.sqrt(3 * sel.sparkSession.sparkContext.defaultParallelism))
+        block_rows = min(TILE_ROWS, max(DEFAULT_BLOCK_ROWS, per_core))
+
     def sums(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"id": np.array([], "int64"), "cluster": np.array([], "int32"),
                               "dist_sum": np.array([], "float64"), "weight": np.array([], "float64")})
@@ -282,9 +296,10 @@ def cluster_distance_sums(
         labels = np.unique(rc)
         masks = [(lab, rc == lab) for lab in labels]
         parts = []
-        for s in range(0, len(x), _SLICE):
-            d = _distances(x[s : s + _SLICE], y)
-            ids = lpdf["id"].to_numpy()[s : s + _SLICE]
+        step = max(1, _SLICE * DEFAULT_BLOCK_ROWS // len(y))  # the same memory for any tile
+        for s in range(0, len(x), step):
+            d = _distances(x[s : s + step], y)
+            ids = lpdf["id"].to_numpy()[s : s + step]
             for lab, m in masks:
                 parts.append(pd.DataFrame({
                     "id": ids, "cluster": np.full(len(ids), lab, dtype="int32"),
