@@ -2,12 +2,14 @@
 
 Each n-gram (3 to 7 characters, lower case) falls in a slot of a fixed table.
 A slot's weight is its log-count ratio between toxic and other training texts
-times a coefficient that logistic regression learns on the scaled features;
-slots whose counts don't differ clearly between the classes weigh nothing.
-A text's score depends on which n-grams it has, not on how often.
+times a coefficient that logistic regression learns on the scaled features.
+Every slot takes part: ratios of rare n-grams are drawn towards zero, and a
+training text is left out of the counts that scale its own n-grams, so what
+it alone has doesn't speak for its label.  A text's score depends on which
+n-grams it has, not on how often.
 
-The fit uses at most ``max_rows`` labelled documents, chosen by a hash of
-their id, in one task; scoring covers all documents where they lie.
+All labelled documents are counted, and all are used in the regression: each
+task fits the documents of its own part, and the coefficients are averaged.
 
 Defined cases: null and empty texts get the score of a text without n-grams;
 documents repeated under one id train once, with the smallest text; labels
@@ -18,23 +20,29 @@ score is the share of toxic ones (0 without any label).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight.functions import broadcast_checked
 from shopsight.llm.common import free_name, text_slices
-from shopsight.session import ship_package
+from shopsight.session import checkpoint_root, ship_package
 from shopsight.sources.tables import read_table
 
 SIZES = range(3, 8)
 SLOT_BITS = 20
-#: Standard errors by which a slot's shares in the two classes must differ, texts it must be in, and slots kept at most.
-CLEAR, LEAST_TEXTS, MOST_SLOTS = 5.0, 5, 1000
+#: Texts without news about its n-grams that are added to the counts of every slot.
+PRIOR_TEXTS = 30
+#: Labelled documents that one task fits; their slots take about 40 kB each.
+TEXTS_A_PART = 4000
+#: Rows that a table of slots is cut into when tasks add theirs up.
+BLOCKS = 256
 THRESHOLD = 0.3
 
 
@@ -43,95 +51,115 @@ class Model(NamedTuple):
     bias: float
 
 
-def slots(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram size: the text number and slot of every n-gram, none of them across two texts."""
-    codes = np.frombuffer("\n".join(["", *(t.lower() for t in texts), ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint32)
-    ends = np.cumsum([len(t.lower()) + 1 for t in texts])
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    mixed = codes.copy()
-    for size in range(2, max(SIZES) + 1):
-        if len(codes) < size:
-            return
+def text_slots(text: str, place: np.ndarray) -> np.ndarray:
+    """The slots of a text's n-grams, each once; ``place`` is working room, an int for each slot."""
+    mixed = codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint32)
+    found = [np.empty(0, np.uint32)]
+    for size in range(2, min(max(SIZES), len(codes)) + 1):
         mixed = mixed[: len(codes) - size + 1] * np.uint32(0x9E3779B1) + codes[size - 1 :]
         if size in SIZES:
-            n = min(len(mixed), len(owner))
-            yield owner[:n], (mixed[:n] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
+            found.append((mixed * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS))
+    slots = np.concatenate(found).astype(np.intp)
+    order = np.arange(len(slots), dtype=np.int32)
+    place[slots] = order
+    return slots[place.take(slots) == order]
 
 
-def present(texts: list[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text number and a slot for which ``wanted`` is true, once."""
-    pairs = [np.empty(0, np.int64)]
-    for owner, slot in slots(texts):
-        hit = wanted[slot]
-        pairs.append((owner[hit].astype(np.int64) << SLOT_BITS) | slot[hit])
-    pairs = np.unique(np.concatenate(pairs))
-    return pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
+def all_slots(texts: list[str]) -> Iterator[np.ndarray]:
+    place = np.zeros(1 << SLOT_BITS, np.int32)
+    return (text_slots(t, place) for t in texts)
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 150, penalty: float = 1e-3) -> Model:
+def count_slots(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+    """Number of other and of toxic texts that have each slot."""
+    counts = np.zeros((2, 1 << SLOT_BITS), np.float32)
+    for slots, own in zip(all_slots(texts), toxic):
+        counts[int(own)][slots] += 1
+    return counts
+
+
+def log_ratios(other: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How much more likely a text with a slot is toxic, as a logarithm; 0 for a slot that no text has."""
+    ratio = (np.maximum(toxic, 0) + share * PRIOR_TEXTS) / (np.maximum(other, 0) + (1 - share) * PRIOR_TEXTS)
+    return (np.log(ratio) - math.log(share / (1 - share))).astype(np.float32)
+
+
+def fit_part(texts: list[str], toxic: np.ndarray, counts: np.ndarray, share: float, rounds: int = 4) -> tuple[np.ndarray, float]:
+    """Coefficients and bias of a logistic regression, by normalised gradient steps from text to text."""
+    own = [log_ratios(counts[0] - 1, counts[1], share), log_ratios(counts[0], counts[1] - 1, share)]
+    slots, draw = [x.astype(np.int32) for x in all_slots(texts)], np.random.default_rng(0)
+    w, bias = np.zeros(1 << SLOT_BITS, np.float32), math.log(share / (1 - share))
+    for k in range(1, rounds + 1):
+        for i in draw.permutation(len(texts)):
+            at, y = slots[i].astype(np.intp), int(toxic[i])
+            x, before = own[y].take(at), w.take(at)
+            off = 1 / (1 + math.exp(-min(30.0, max(-30.0, float(before @ x) + bias)))) - y
+            step = 2 / k * off / (1 + float(x @ x))
+            w[at] = before - np.float32(step) * x
+            bias -= step
+    return w, bias
+
+
+def train(texts: list[str], toxic: np.ndarray) -> Model:
     """Fit the classifier; ``toxic`` is a boolean for each text."""
-    size, share = 1 << SLOT_BITS, (toxic.mean() if len(toxic) else 0.0)
+    share = float(toxic.mean()) if len(toxic) else 0.0
     if share in (0.0, 1.0):
-        return Model(np.zeros(size, np.float32), math.copysign(20.0, share - 0.5))
-    counts, last_place = np.zeros((2, size)), np.zeros(size, np.int64)
-    for start in range(0, len(texts), 200):
-        for owner, slot in slots(texts[start : start + 200]):
-            bounds = np.searchsorted(owner, np.arange(min(200, len(texts) - start) + 1)).tolist()
-            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                own, places = slot[a:b], np.arange(b - a)
-                last_place[own] = places
-                counts[int(toxic[start + i])][own[last_place[own] == places]] += 1  # a text counts once for a slot
-    n = np.array([(~toxic).sum(), toxic.sum()])[:, None]
-    p = (np.minimum(counts, n) + 1) / (n + 2)  # n-grams of different sizes may share a slot
-    gap = np.abs(p[1] - p[0]) / np.sqrt((p * (1 - p) / n).sum(0))
-    gap[counts.sum(0) < LEAST_TEXTS] = 0
-    chosen = np.argsort(-gap, kind="stable")[:MOST_SLOTS]
-    chosen = np.sort(chosen[gap[chosen] >= CLEAR])
-    ratio = np.log(p[1] / (1 - p[1])) - np.log(p[0] / (1 - p[0]))
-
-    wanted = np.zeros(size, bool)
-    wanted[chosen] = True
-    found = [(s + o, k) for s in range(0, len(texts), 200) for o, k in [present(texts[s : s + 200], wanted)]]
-    row, column = np.concatenate([f[0] for f in found]), np.searchsorted(chosen, np.concatenate([f[1] for f in found]))
-    value, y = ratio[chosen][column], toxic.astype(float)
-    w, bias = np.zeros(len(chosen)), math.log(share / (1 - share))
-    ahead, ahead_bias, t = w, bias, 1.0
-    step = 4.0 / (1 + np.bincount(row, value**2, len(y)).mean() * 4)
-    for _ in range(rounds):  # gradient steps with momentum
-        off = 1 / (1 + np.exp(-np.clip(np.bincount(row, value * ahead[column], len(y)) + ahead_bias, -30, 30))) - y
-        new, new_bias = ahead - step * (np.bincount(column, value * off[row], len(chosen)) / len(y) + penalty * ahead), ahead_bias - step * off.mean()
-        t, before = (1 + math.sqrt(1 + 4 * t * t)) / 2, t
-        pull = (before - 1) / t
-        ahead, ahead_bias, w, bias = new + pull * (new - w), new_bias + pull * (new_bias - bias), new, new_bias
-    weights = np.zeros(size, np.float32)
-    weights[chosen] = w * ratio[chosen]
-    return Model(weights, float(bias))
+        return one_sided(share)
+    counts = count_slots(texts, toxic)
+    w, bias = fit_part(texts, toxic, counts, share)
+    return Model(w * log_ratios(*counts, share), bias)
+
+
+def one_sided(share: float) -> Model:
+    """The model when all labels are alike."""
+    return Model(np.zeros(1 << SLOT_BITS, np.float32), math.copysign(20.0, share - 0.5))
 
 
 def score(model: Model, texts: list[str]) -> np.ndarray:
     """Probability that each text is toxic."""
-    owner, slot = present(texts, model.weights != 0)
-    return 1 / (1 + np.exp(-np.clip(np.bincount(owner, model.weights[slot], len(texts)) + model.bias, -30, 30)))
+    total = np.array([model.weights.take(slots).sum(dtype=float) for slots in all_slots(texts)])
+    return 1 / (1 + np.exp(-np.clip(total + model.bias, -30, 30)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> Model:
-    """Train on at most ``max_rows`` of the labelled documents (doc_id, text; doc_id, toxic)."""
-    marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    marked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("_toxic").alias("toxic"))
+def _added(rows: DataFrame, table: Callable[[list[str], np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all partitions of the float table that ``table`` makes of a partition's texts and labels."""
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b for b in batches if len(b)]
-        texts = [t or "" for b in parts for t in b.text]
-        toxic = np.array([x > 0 for b in parts for x in b.toxic], bool)
-        order = sorted(range(len(texts)), key=texts.__getitem__)
-        model = train([texts[i] for i in order], toxic[order])
-        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
-
-    row = rows.repartition(1).mapInPandas(fit, "weights binary, bias double").first()
-    if row is None:
-        return Model(np.zeros(1 << SLOT_BITS, np.float32), -20.0)
-    return Model(np.frombuffer(row.weights, np.float32), row.bias)
+        if parts:
+            whole = pd.concat(parts).sort_values(["text", "toxic"])
+            made = np.array_split(table(whole.text.tolist(), whole.toxic.to_numpy(bool)).astype(np.float32), BLOCKS)
+            yield pd.DataFrame({"block": range(BLOCKS), "part": TaskContext.get().partitionId(), "sums": [x.tobytes() for x in made]})
+
+    def add(own: pd.DataFrame) -> pd.DataFrame:
+        sums = sum(np.frombuffer(x, np.float32).astype(float) for x in own.sort_values("part").sums)
+        return pd.DataFrame({"block": own.block[:1], "sums": [sums.astype(np.float32).tobytes()]})
+
+    found = rows.select("text", "toxic").mapInPandas(make, "block int, part int, sums binary").groupBy("block").applyInPandas(add, "block int, sums binary").collect()
+    return np.concatenate([np.frombuffer(r.sums, np.float32) for r in sorted(found, key=lambda r: r.block)])
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
+    """Train on all labelled documents (doc_id, text; doc_id, toxic)."""
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
+    parts = math.ceil(marked.count() / TEXTS_A_PART) or 1
+    joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(broadcast_checked(marked, 1_000_000), "doc_id")
+    rows = joined.repartition(parts, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), (F.max("_toxic") > 0).alias("toxic")).checkpoint()
+    seen = rows.agg(F.count("*").alias("n"), F.sum(F.col("toxic").cast("int")).alias("toxic")).first()
+    share = seen.toxic / seen.n if seen.n else 0.0
+    if share in (0.0, 1.0):
+        return one_sided(share)
+    counts = _added(rows, lambda texts, toxic: count_slots(texts, toxic).ravel()).reshape(2, -1)
+    shared = spark.sparkContext.broadcast(counts)
+
+    def fit(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+        w, bias = fit_part(texts, toxic, shared.value, share)
+        return np.append(w, bias) * (len(texts) / seen.n)
+
+    *w, bias = np.split(_added(rows, fit), [1 << SLOT_BITS])
+    return Model(w[0] * log_ratios(*counts, share), float(bias[0]))
 
 
 def toxicity_column(spark: SparkSession, model: Model, text: Column) -> Column:

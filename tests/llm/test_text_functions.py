@@ -171,3 +171,18 @@ def test_classifier_finds_planted_words():
     assert ((toxicity.score(model, texts[600:]) >= 0.3) == np.array(toxic[600:])).mean() > 0.97
     assert 0 <= toxicity.score(model, [""])[0] <= 1
     assert toxicity.train([], np.empty(0, bool)).bias < 0
+
+
+def test_classifier_learns_words_of_few_texts():
+    draw = random.Random(12)
+    texts, toxic = [], []
+    for i in range(1200):
+        own = ["".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(60)]
+        if i % 8 == 0:
+            own[draw.randrange(60)] = "wvutsr" if i % 80 == 0 else "zzyxqq"  # made up, stand for insults of a small and a large language
+        texts.append(" ".join(own))
+        toxic.append(i % 8 == 0)
+    model = toxicity.train(texts[:1000], np.array(toxic[:1000]))
+    found = toxicity.score(model, texts[1000:]) >= 0.3
+    rare = np.array(["wvutsr" in t for t in texts[1000:]])
+    assert found[rare].all() and not found[~np.array(toxic[1000:])].any()
