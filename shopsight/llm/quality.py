@@ -1,13 +1,17 @@
 """Quality rules whose cutoffs keep the share of good documents they reject under control.
 
-Every text is measured once.  Labelled documents then choose, for each rule
-and stratum, the cutoff that rejects most bad documents among those for which
-an exact binomial bound limits the share of good documents rejected.  Cutoffs
-are tried from the laxest on and the search ends at the first that fails, so
-only the number of rules and strata needs a correction for multiple tests.
-
-Defined cases: a null text is empty; a stratum without enough labelled rows
-gets no cutoff, so only the fixed minimum applies to it; a null stratum is a
+Every text is measured once.  A quarter of the labelled documents shows how
+far each measure spreads among good ones; the cutoffs of all rules then move
+together, in units of that spread.  On the other labelled documents the
+strictness is chosen that rejects most bad ones among those for which an exact
+binomial bound limits the share of good documents that any rule rejects.
+Strictness is tried from the laxest on and the search ends at the first that
+fails, so only the number of strata needs a correction for multiple tests.
+
+Defined cases: a null text is empty; a stratum with too few labelled rows for
+the bound takes the cutoffs of all strata together, which limit the rejected
+share over all labelled documents but not in that stratum; if all together are
+too few, only the fixed minimum applies; a null stratum is a
 stratum of its own; documents repeated under one id are each measured and
 judged by themselves; other columns are left alone.
 """
@@ -43,8 +47,10 @@ RULES = {
     "exclamations_per_word": ("n_marks", "n_words", 4.0),
     "word_length": ("word_chars", "n_words", 40.0),
 }
-#: Cutoffs tried for each rule: this many equal steps down from the largest.
+#: Cutoffs of each rule: this many equal steps down from the largest.  As many degrees of strictness are tried.
 STEPS = 200
+#: Degrees of strictness in one spread of the good documents.
+DEGREES = 10
 
 
 def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
@@ -129,32 +135,46 @@ def _rule_step(measures: str, rule: str) -> Column:
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, measures: str = "measures", stratum: str = "lang", max_share: float = 0.02, error: float = 0.05) -> DataFrame:
     """Cutoff steps per stratum, fitted on the labelled rows of ``measured`` (doc_id, stratum, measures).
 
-    ``labels`` has doc_id and quality (1 good, 0 bad).  In every stratum, with
-    probability 1 - ``error`` over all of them, the rules together reject at
-    most ``max_share`` of the good documents.  Returns stratum and steps, an
-    array in the order of ``RULES`` with null for a rule that isn't used.
+    ``labels`` has doc_id and quality (1 good, 0 bad).  In every stratum with
+    enough labels, with probability 1 - ``error`` over all of them, the rules
+    together reject at most ``max_share`` of the good documents; for the other
+    strata this holds only over all strata together.  Returns stratum and
+    steps, an array in the order of ``RULES``, null without a cutoff.
     """
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_good"))
-    rules = F.array(*[F.struct(F.lit(i).alias("rule"), _rule_step(measures, r).alias("step")) for i, r in enumerate(RULES)])
+    own = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
+    steps = [_rule_step(measures, r).alias(f"s{i}") for i, r in enumerate(RULES)]
+    groups = F.explode(F.array(F.struct(F.lit(False).alias("pooled"), "stratum"), F.struct(F.lit(True).alias("pooled"), F.lit("").alias("stratum"))))
+    shapes = F.pmod(F.xxhash64("doc_id", F.lit("spread")), F.lit(4)) == 0
+    rows = measured.select("doc_id", own, *steps).join(marked, "doc_id").select("*", shapes.alias("shapes"), groups.alias("g")).drop("stratum").select("*", "g.*")
+
+    middle = [F.expr(f"cast(percentile(s{i}, 0.5) as int)").alias(f"m{i}") for i in range(len(RULES))]
+    spread = [F.expr(f"greatest(1, cast(ceil(percentile(s{i}, 0.99)) as int) - cast(percentile(s{i}, 0.5) as int))").alias(f"w{i}") for i in range(len(RULES))]
+    spreads = rows.where("shapes and _good = 1").groupBy("pooled", "stratum").agg(*middle, *spread)
+    degree = F.greatest(F.lit(0), F.least(F.lit(STEPS), F.greatest(*[F.floor((F.col(f"s{i}") - F.col(f"m{i}")) * DEGREES / F.col(f"w{i}")) for i in range(len(RULES))]))).cast("int")
+    keys = ["pooled", "stratum", *(f"{x}{i}" for x in "mw" for i in range(len(RULES)))]
     counts = (
-        measured.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), F.inline(rules))
-        .join(marked, "doc_id")
-        .groupBy("stratum", "rule", "step")
+        rows.where("not shapes")
+        .join(broadcast_checked(spreads), ["pooled", "stratum"])
+        .groupBy(*keys, degree.alias("degree"))
         .agg(F.sum((F.col("_good") == 1).cast("long")).alias("good"), F.sum((F.col("_good") != 1).cast("long")).alias("bad"))
     )
-    tests = len(RULES) * max(1, counts.select("stratum").distinct().count())
-
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        steps = []
-        for rule in range(len(RULES)):
-            own = rows[rows.rule == rule]
-            good, bad = [0] * (STEPS + 1), [0] * (STEPS + 1)
-            for step, g, b in zip(own.step, own.good, own.bad):
-                good[step], bad[step] = int(g), int(b)
-            steps.append(choose_cutoff(good, bad, max_share / len(RULES), error / tests))
-        return pd.DataFrame({"stratum": [rows.stratum.iloc[0]], "steps": [steps]})
-
-    return counts.groupBy("stratum").applyInPandas(choose, "stratum string, steps array<int>")
+    strata = measured.select(own).distinct()
+    level = error / (strata.count() + 1)
+
+    def choose(found: pd.DataFrame) -> pd.DataFrame:
+        good, bad = [0] * (STEPS + 1), [0] * (STEPS + 1)
+        for k, g, b in zip(found.degree, found.good, found.bad):
+            good[k], bad[k] = int(g), int(b)
+        first, best = found.iloc[0], choose_cutoff(good, bad, max_share, level)
+        steps = None if best is None else [int(first[f"m{i}"] + -(-best * first[f"w{i}"] // DEGREES)) for i in range(len(RULES))]
+        enough = sum(good) > 0 and rejection_bound(0, sum(good), level) <= max_share
+        return pd.DataFrame({"pooled": [first.pooled], "stratum": [first.stratum], "steps": [steps], "enough": [enough]})
+
+    fitted = counts.groupBy("pooled", "stratum").applyInPandas(choose, "pooled boolean, stratum string, steps array<int>, enough boolean").checkpoint()
+    together = fitted.where("pooled").select(F.col("steps").alias("_all"))
+    single = fitted.where("not pooled and enough").select("stratum", "steps", "enough")
+    return strata.join(single, "stratum", "left").join(F.broadcast(together), how="left").select("stratum", F.when(F.col("enough"), F.col("steps")).otherwise(F.col("_all")).alias("steps"))
 
 
 def with_verdict(measured: DataFrame, cutoffs: DataFrame, measures: str = "measures", stratum: str = "lang", failed: str = "base_failed", kept: str = "kept") -> DataFrame:

@@ -76,6 +76,15 @@ def test_filters_keep_columns(docs, labels):
     assert quality.filter_quality(docs.limit(0), labels).count() == toxicity.drop_toxic(docs.limit(0), labels).count() == 0
 
 
+def test_quality_cutoffs_for_few_labels(spark):
+    # Made-up measures: 300 good and 30 symbol-riddled documents in one language, 20 and 10 in another.
+    rows = [(i, lang, (100, 500 + i % 50, 60 if bad else i % 3, 0, 0, 5, 10 + i % 7, i % 4), int(not bad)) for i, (lang, bad) in enumerate([("aa", False)] * 300 + [("aa", True)] * 30 + [("bb", False)] * 20 + [("bb", True)] * 10)]
+    measured = spark.createDataFrame(rows, f"doc_id long, lang string, measures struct<{quality.MEASURES.replace(' ', ':').replace(',:', ',')}>, quality int")
+    cutoffs = quality.fit_cutoffs(measured.drop("quality"), measured.select("doc_id", "quality"))
+    judged = quality.with_verdict(measured, cutoffs).groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+    assert all(r.kept == 0 if r.quality == 0 else r.kept >= 0.95 for r in judged) and len(judged) == 4
+
+
 def test_licenses_and_packing(docs):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert (found[0].labels, found[0].n_base, found[2].labels, found[2].first_word) == ("mit", 1, "", None)
