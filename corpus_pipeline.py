@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.llm.packing import pack_documents
+from shopsight.llm.packing import pack_tokens
 from shopsight.llm.quality import filter_quality
 from shopsight.llm.simhash import drop_near_duplicates
 from shopsight.llm.toxicity import drop_toxic
@@ -34,7 +34,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Places of the documents in training sequences."""
-    return pack_documents(docs)
+    return pack_tokens(docs)
 
 
 STAGES = [("quality rules", good_quality), ("toxicity", not_toxic), ("near duplicates", one_of_each), ("packing", packed)]

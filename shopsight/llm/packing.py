@@ -15,6 +15,7 @@ and null ids are packed like others; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
@@ -23,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsight.llm.common import text_slices
+from shopsight.llm.words import word_encoder
 from shopsight.session import ship_package
 from shopsight.sources.tables import read_table
 
@@ -109,6 +112,23 @@ def pack_documents(docs: DataFrame, length: Column | None = None, capacities: Se
     return docs.select(F.col("doc_id").cast("long"), length.cast("long")).mapInArrow(lambda rows: _packed(rows, sizes), PLACED)
 
 
+def token_length(text: Column, tokenizer_path: str) -> Column:
+    """Number of tokens of each text, and one for its end mark."""
+
+    def lengths(texts: pa.Array) -> pa.Array:
+        encoder = word_encoder(tokenizer_path)
+        return pa.array([len(ids) // encoder.id_type.itemsize + 1 for part in text_slices(texts) for ids in encoder.encode(part)], pa.int64())
+
+    return F.arrow_udf(lengths, "long")(text)
+
+
+def pack_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``pack_documents`` by the tokens of the byte-level vocabulary; its folder defaults to ``TOKENIZER_DIR``."""
+    ship_package(docs.sparkSession)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(docs, token_length(F.col("text"), path))
+
+
 def packed_sequences_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placement of every document in training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return pack_tokens(read_table(spark, data_dir, "documents"))

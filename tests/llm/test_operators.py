@@ -85,6 +85,13 @@ def test_quality_cutoffs_for_few_labels(spark):
     assert all(r.kept == 0 if r.quality == 0 else r.kept >= 0.95 for r in judged) and len(judged) == 4
 
 
+def test_packing_counts_tokens(spark, sf0001):
+    library = word_encoder(tokenizer("byte_bpe_50k.json")).tokenizer
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()}
+    placed = packing.packed_sequences_query(spark, sf0001).groupBy("doc_id").agg(F.sum("piece_length").alias("n")).collect()
+    assert {r.doc_id: r.n for r in placed} == {i: len(library.encode(t, add_special_tokens=False).ids) + 1 for i, t in texts.items()}
+
+
 def test_licenses_and_packing(docs):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert (found[0].labels, found[0].n_base, found[2].labels, found[2].first_word) == ("mit", 1, "", None)
