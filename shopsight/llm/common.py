@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Texts that Python code takes up at a time inside one Arrow batch.
 SLICE = 512
@@ -42,3 +43,15 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def attach_by_key(rows: DataFrame, known: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``known``, a table that was grouped by ``keys``.
+
+    Spark would keep the grouped table where it lies and send all rows of a
+    key to one task.  One more key, their hash, has both sides dealt out for
+    this join alone, and then adaptive execution splits a key that is too large.
+    """
+    mark = free_name(rows, "mark")
+    left, right = (t.withColumn(mark, F.xxhash64(*keys)) for t in (rows, known))
+    return left.join(right, [*keys, mark], how).drop(mark)

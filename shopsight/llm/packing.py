@@ -33,6 +33,8 @@ from shopsight.sources.tables import read_table
 CAPACITIES = (2048, 4096, 8192, 16384)
 #: Pieces packed together; more would fill sequences hardly better.
 PIECES_AT_A_TIME = 20_000
+#: Bytes of words that a task remembers while it counts tokens.
+REMEMBERED_BYTES = 128_000_000
 PLACED = "doc_id long, piece int, piece_start long, piece_length long, sequence_id string, capacity int, sequence_start int"
 
 
@@ -73,7 +75,21 @@ def pack(lengths: Sequence[int], capacities: Sequence[int]) -> tuple[float, list
     return min((best_fit(lengths, capacities[: k + 1]) for k, c in enumerate(capacities) if c >= longest), key=lambda x: x[0])
 
 
-def _packed(batches: Iterator[pa.RecordBatch], capacities: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+def _given_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int]]:
+    """doc_id and length of rows that carry both."""
+    for batch in batches:
+        yield from zip(batch[0].to_pylist(), batch[1].to_pylist())
+
+
+def _token_lengths(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[tuple[int | None, int]]:
+    """doc_id of rows (doc_id, text), and the number of tokens of the text and its end mark."""
+    encoder = word_encoder(tokenizer_path, REMEMBERED_BYTES)
+    for batch in batches:
+        lengths = (len(ids) // encoder.id_type.itemsize + 1 for part in text_slices(batch[1]) for ids in encoder.encode(part))
+        yield from zip(batch[0].to_pylist(), lengths)
+
+
+def _packed(documents: Iterator[tuple[int | None, int]], capacities: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
     part, block, top = TaskContext.get().partitionId(), 0, max(capacities)
     pieces: list[tuple[int | None, int, int, int]] = []
 
@@ -88,13 +104,12 @@ def _packed(batches: Iterator[pa.RecordBatch], capacities: tuple[int, ...]) -> I
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [c.split()[0] for c in PLACED.split(", ")])
 
-    for batch in batches:
-        for doc_id, length in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-            for piece, start in enumerate(range(0, length, top)):
-                pieces.append((doc_id, piece, start, min(top, length - start)))
-                if len(pieces) == PIECES_AT_A_TIME:
-                    yield place()
-                    pieces, block = [], block + 1
+    for doc_id, length in documents:
+        for piece, start in enumerate(range(0, length, top)):
+            pieces.append((doc_id, piece, start, min(top, length - start)))
+            if len(pieces) == PIECES_AT_A_TIME:
+                yield place()
+                pieces, block = [], block + 1
     if pieces:
         yield place()
 
@@ -109,24 +124,17 @@ def pack_documents(docs: DataFrame, length: Column | None = None, capacities: Se
     if length is None:
         length = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     sizes = tuple(capacities)
-    return docs.select(F.col("doc_id").cast("long"), length.cast("long")).mapInArrow(lambda rows: _packed(rows, sizes), PLACED)
-
-
-def token_length(text: Column, tokenizer_path: str) -> Column:
-    """Number of tokens of each text, and one for its end mark."""
+    return docs.select(F.col("doc_id").cast("long"), length.cast("long")).mapInArrow(lambda rows: _packed(_given_lengths(rows), sizes), PLACED)
 
-    def lengths(texts: pa.Array) -> pa.Array:
-        encoder = word_encoder(tokenizer_path)
-        return pa.array([len(ids) // encoder.id_type.itemsize + 1 for part in text_slices(texts) for ids in encoder.encode(part)], pa.int64())
 
-    return F.arrow_udf(lengths, "long")(text)
+def pack_tokens(docs: DataFrame, tokenizer_dir: str | None = None, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+    """``pack_documents`` by the tokens of the byte-level vocabulary; its folder defaults to ``TOKENIZER_DIR``.
 
-
-def pack_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``pack_documents`` by the tokens of the byte-level vocabulary; its folder defaults to ``TOKENIZER_DIR``."""
+    Tokens are counted in the Python process that packs, so a task keeps one set of remembered words.
+    """
     ship_package(docs.sparkSession)
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(docs, token_length(F.col("text"), path))
+    path, sizes = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), tuple(capacities)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda rows: _packed(_token_lengths(rows, path), sizes), PLACED)
 
 
 def packed_sequences_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,18 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import islice
 
 import numpy as np
 
 #: White space as the library's patterns see it (Unicode White_Space).
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACES = frozenset(chr(i) for i in range(0x3001) if re.match(f"[{_SPACE}]", chr(i)))
-#: Words remembered before the memory starts anew (about 200 bytes each).
-REMEMBERED_WORDS = 1_500_000
+#: Bytes of remembered words and their ids, unless a caller allows fewer; beyond that only the half met first stays,
+#: which holds the common words.
+REMEMBERED_BYTES = 300_000_000
+#: Bytes that a remembered word takes besides its characters and ids.
+WORD_BYTES = 180
 #: New words that one call of the library encodes together.
 WORDS_IN_A_RUN = 64
 
@@ -31,7 +35,7 @@ class WordEncoder:
     (``keeps_space``); others drop it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_bytes: int = REMEMBERED_BYTES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -49,6 +53,7 @@ class WordEncoder:
         (self._mark_id,) = self.tokenizer.encode(self._mark, add_special_tokens=False).ids
         self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
+        self._bytes, self._most_bytes = 0, remembered_bytes
 
     @functools.cached_property
     def _spelled(self) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +90,9 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, exactly as the library gives them for the whole text."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        if self._bytes > self._most_bytes:
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._bytes //= 2
         known, found, missing, new = self._known, [], [], set()
         for text in texts:
             if any(s in text for s in self._special):
@@ -101,12 +107,14 @@ class WordEncoder:
             found.append(ids)
         if new:
             self._learn(list(new))
+            self._bytes += sum(map(len, new)) * 2 + len(new) * WORD_BYTES
         for ids, places in missing:
             for i, word in places:
                 ids[i] = known[word]
         return [b"".join(ids) for ids in found]
 
+
 @functools.lru_cache(maxsize=4)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, remembered_bytes: int = REMEMBERED_BYTES) -> WordEncoder:
     """The encoder of a tokenizer file, one per Python process."""
-    return WordEncoder(path)
+    return WordEncoder(path, remembered_bytes)
