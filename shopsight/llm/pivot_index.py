@@ -158,16 +158,15 @@ def _tile_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
             near = pivots[a:b].flatten().to_numpy().reshape(b - a, -1)
             unit = unit_rows(vectors[a:b].flatten().to_numpy(zero_copy_only=False), size[a])
             first = own[a:b] == tile[a]
+            sides = [(near[x], unit[x], weight[a:b][x]) for x in (first, ~first)]
+            here, there = a + np.flatnonzero(first), a + np.flatnonzero(~first)
             if tile[a] == against[a]:
-                here, n = [np.arange(a, b)], [compare_tile(second[a], (near, unit, weight[a:b]), None, least)]
-                counts.append(n[0][0])
-                pair = (here[0], here[0])
-            else:
-                pair = (a + np.flatnonzero(first), a + np.flatnonzero(~first))
-                here, n = pair, [compare_tile(second[a], *((near[m], unit[m], weight[a:b][m]) for m in (first, ~first)), least)]
-                counts += n[0][:2]
-            ends += here
-            links += [(node[pair[0][x]], node[pair[1][y]]) for x, y in n[0][2]]
+                there, sides[1] = here, None
+            count, other_count, joined = compare_tile(second[a], *sides, least)
+            ends.append(here), counts.append(count)
+            if sides[1]:
+                ends.append(there), counts.append(other_count)
+            links += [(node[here[x]], node[there[y]]) for x, y in joined]
         if not ends:
             return None
         at, count = np.concatenate(ends), np.concatenate(counts)
@@ -229,7 +228,7 @@ def link_vectors(nodes: DataFrame, least: float = LEAST_COSINE, tile_rows: int =
     return tiled.repartition(*order).sortWithinPartitions(*order, "node").mapInArrow(lambda rows: _tile_links(rows, least), "a long, b long, n long")
 
 
-def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
+def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE, tile_rows: int = TILE_ROWS) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding, label)."""
     spark = vectors.sparkSession
     ship_package(spark)
@@ -238,7 +237,7 @@ def linked_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame
     rows = vectors.select("vec_id", F.col("embedding").alias("vector"), "label", F.coalesce(sound, F.lit(False)).alias("sound"))
     one_each = rows.where("sound").groupBy("label", "vector").agg(F.count("*").alias("weight"), F.min("vec_id").alias("first_id"))
     nodes = one_each.withColumn("node", F.monotonically_increasing_id()).checkpoint()
-    found = link_vectors(nodes.select("node", F.xxhash64("label").alias("label"), "weight", "vector"), least).checkpoint()
+    found = link_vectors(nodes.select("node", F.xxhash64("label").alias("label"), "weight", "vector"), least, tile_rows).checkpoint()
     counts = found.where("n is not null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     roots = connected(found.where("b is not null").select("a", "b")).withColumnRenamed("value", "node")
     placed = nodes.join(roots, "node", "left").join(counts, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
