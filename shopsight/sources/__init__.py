@@ -1,6 +1,7 @@
 """Sources and sinks: raw extracts, the customer snapshot, lookups and results."""
 
 from shopsight.sources.tables import (
+    input_files,
     nan_to_null,
     read_result,
     read_table,
@@ -26,6 +27,7 @@ __all__ = [
     "TRANSACTION_SCHEMA",
     "MissingColumnsError",
     "coerce_types",
+    "input_files",
     "nan_to_null",
     "read_csv_extract",
     "read_extract_files",

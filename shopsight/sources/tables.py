@@ -59,13 +59,22 @@ def write_json_report(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def _files(table: DataFrame) -> DataFrame:
+    """One row per file that a table is read from; no column of the table is read."""
+    return table.select(*[F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]).distinct()
+
+
+def input_files(table: DataFrame) -> list[tuple[str, int, str]]:
+    """Path, size and modification time of the non-empty files that a table is read from, by path."""
+    return sorted((r[0], r[1], str(r[2])) for r in _files(table).collect())
+
+
 def table_version(table: DataFrame) -> str:
     """Digest of the files a table was read from: paths, sizes and modification times.
 
     It changes as soon as a file is added or rewritten, even under its old name.
     """
-    meta = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
-    files = table.select(*meta).distinct()
+    files = _files(table)
     row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
     return f"{row.n}-{(row.h or 0) & (2**64 - 1):016x}"
 

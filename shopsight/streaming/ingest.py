@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from shopsight import __version__
 from shopsight.operators import transactions
 from shopsight.session import checkpoint_root
-from shopsight.sources import coerce_types, read_table, resolve_columns, table_path, table_version
+from shopsight.sources import coerce_types, input_files, read_result, read_table, resolve_columns, table_path, table_version
 
 CLEAN_SCHEMA = T.StructType(
     [
@@ -55,16 +55,28 @@ MONTHLY_SCHEMA = T.StructType(
 )
 
 
-def stream_folder(spark: SparkSession, data_dir: str, job: str, *tables: str) -> str:
-    """The folder of one job's sink and checkpoint for the present files of ``tables``.
+def stream_folder(spark: SparkSession, data_dir: str, job: str, table: str, *fixed: str) -> str:
+    """The folder that keeps one job's state and checkpoint over the files of ``table``.
 
-    A file stream remembers names only and would pass over a file rewritten
-    under its old name.  Such a file gets a fresh folder here and is read
-    from the start, while a restart over unchanged files resumes.
+    New files don't change it, so the job takes up where it stopped.  A file
+    stream remembers names only and would pass over a file rewritten under
+    its old name.  So the files seen are listed beside the state, and once a
+    listed file has changed or gone, the job starts over in a fresh folder.
+    The same holds for any change of the tables ``fixed``.
     """
-    versions = [table_version(read_table(spark, data_dir, t)) for t in tables]
+    versions = [table_version(read_table(spark, data_dir, t)) for t in fixed]
     digest = hashlib.md5("|".join([data_dir.rstrip("/"), __version__, *versions]).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/shopsight-streams/{digest}/{job}"
+    base = f"{checkpoint_root(spark)}/shopsight-streams/{digest}/{job}"
+    shape = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("path", T.StringType()), T.StructField("size", T.LongType()), T.StructField("modified", T.StringType())])
+    seen = [tuple(r) for r in read_result(spark, f"{base}/files-seen", shape).collect()]
+    start = max((r[0] for r in seen), default=1)
+    known, present = {r[1:] for r in seen if r[0] == start}, set(input_files(read_table(spark, data_dir, table)))
+    if not known <= present:
+        start, known = start + 1, set()
+    if present - known:
+        rows = [(start, *f) for f in sorted(present - known)]
+        spark.createDataFrame(rows, shape).coalesce(1).write.mode("append").parquet(f"{base}/files-seen")
+    return f"{base}/{start}"
 
 
 def extract_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -174,8 +186,6 @@ def start_monthly_stream(raw: DataFrame, state: str, checkpoint: str, available_
 
 
 def read_monthly_table(spark: SparkSession, state: str) -> DataFrame:
-    from shopsight.sources import read_result
-
     stored = read_result(spark, f"{state}/monthly", T.StructType([
         T.StructField("revenue", T.DecimalType(28, 2)),
         T.StructField("orders", T.LongType()),
