@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopsight import __version__
 from shopsight.functions import round_half_even
-from shopsight.operators import actions, churn, drift, evaluation, prepare, profile
+from shopsight.operators import actions, churn, drift, evaluation, explain, prepare, profile
 from shopsight.plans import segmentation
 from shopsight.plans import snapshot as snap
 from shopsight.session import checkpoint_root, scratch_path
@@ -216,6 +216,23 @@ def retention_scoring_query(spark: SparkSession, data_dir: str) -> DataFrame:
                       "RecommendedAction")
 
 
+def base_record(prep: prepare.PrepStats) -> dict:
+    """The stored medians and most frequent values, which stand in for whatever a record lacks."""
+    return {**prep.modes, **prep.flags, **prep.medians}
+
+
+def explain_flagged(model: churn.ChurnModel, customers: DataFrame, band: str = "High") -> DataFrame:
+    """What every column adds to the churn probability of the unprepared rows that fall in a risk band."""
+    flagged = score_customers(model, customers).filter(F.col("ChurnRiskBand") == band).select("CustomerID")
+    rows = prepare.apply_prep(customers, model.prep).join(flagged, "CustomerID")
+    return explain.explain_customers(rows, base_record(model.prep), model)
+
+
+def churn_reasons_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each customer at high risk was flagged."""
+    return explain_flagged(load_or_train(spark, data_dir), snap.load_customers(spark, data_dir))
+
+
 def band_segment_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers for each pair of churn-risk band and segment name."""
     return retention_scoring_query(spark, data_dir).groupBy("ChurnRiskBand", "SegmentName").agg(F.count(F.lit(1)).alias("customers"))
@@ -265,7 +282,7 @@ REQUEST_FIELDS = [
 def complete_requests(requests: DataFrame, prep: prepare.PrepStats) -> DataFrame:
     """Fill absent fields and columns with the stored medians and most frequent values; one row per request id."""
     once = requests.dropDuplicates(["request_id"])
-    fills = {**prep.modes, **prep.flags, **prep.medians}
+    fills = base_record(prep)
     cols = [F.col("request_id").alias("CustomerID"), F.lit(None).cast("int").alias("Churn")]
     for c in [*prepare.SNAPSHOT_COLUMNS[2:], "City", "State"]:
         fill = F.lit(fills[c])
