@@ -24,7 +24,8 @@ from shopsight.session import checkpoint_root, scratch_path
 from shopsight.sources import nan_to_null, read_table, table_version, write_table
 
 SEED = 42
-# Models are fitted on at most about this many training rows; scores always cover all customers.
+# Classifiers are fitted on at most about this many training rows, drawn by a seeded hash of the customer.  Medians,
+# modes, fences, maxima and category lists come from all training rows, and scores cover all customers.
 FIT_ROWS = 200_000
 BALANCING = "smote"
 MODEL_NAMES = {
@@ -51,18 +52,20 @@ def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_data(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> TrainingData:
-    """Encoded and balanced training rows (about ``max_rows`` customers at most) and all encoded test rows."""
+    """Encoded training and test rows, statistics of all training rows, and balanced rows to fit on.
+
+    The balanced rows start from about ``max_rows`` training rows at most.
+    """
     split = split_customers(spark, data_dir).cache()
     train_rows = split.filter(F.col("split") == "train")
-    if max_rows:
-        train_rows = churn.bounded_sample(train_rows, max_rows, seed=SEED)
     prep = prepare.fit_prep_stats(train_rows)
     prepared = prepare.apply_prep(train_rows, prep)
     encoder = prepare.fit_encoder(prepared)
     train = churn.encoded_features(prepared, encoder)
     test = churn.encoded_features(prepare.apply_prep(split.filter(F.col("split") == "test"), prep), encoder)
     checkpoint_root(spark)
-    balanced = churn.smote(train, seed=SEED).checkpoint()
+    fitted = churn.bounded_sample(train, max_rows, seed=SEED) if max_rows else train
+    balanced = churn.smote(fitted, seed=SEED).checkpoint()
     return TrainingData(prep, encoder, train, test, balanced)
 
 

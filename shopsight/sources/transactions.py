@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,24 +148,39 @@ def read_csv_extract(spark: SparkSession, path: str | list[str], encoding: str =
     )
 
 
+def _file_path() -> Column:
+    """The path of a row's file as it is spelled on disk; Spark gives it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _headers(spark: SparkSession, folder: str, encoding: str) -> dict[str, list[str]]:
+    """The extracts below ``folder`` by their header line, found in one pass over all files.
+
+    Only the lines with which files begin reach the driver, one for each file.
+    """
+    text = spark.read.option("recursiveFileLookup", True).option("encoding", encoding).text(folder)
+    begins = text.where("_metadata.file_block_start = 0").select(_file_path().alias("path"), "value", F.monotonically_increasing_id().alias("at"))
+    found: dict[str, list[str]] = {}
+    for header, path in sorted(tuple(r) for r in begins.groupBy("path").agg(F.min_by("value", "at").alias("header")).select("header", "path").collect()):
+        found.setdefault(header, []).append(path)
+    return found
+
+
 def read_extract_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """All lines of the CSV extracts in ``folder``, typed, with the name of the extract in ``file``.
 
     An extract is one CSV file, or a folder of part files, directly inside
     ``folder``; its name is that entry's, without ``.csv`` and without the
     ``file=`` of a partition folder.  Extracts may differ in header spelling
-    and column order: those with equal headers are read together, so the plan
-    grows with the number of headers and not of files.  A missing column
+    and column order: those with equal headers are read together, so jobs and
+    plan grow with the number of headers and not of files.  A header is one
+    line.  A missing column
     raises ``MissingColumnsError`` naming the extract.  Empty text is null.
     """
-    # Only the names are read here, one row per file.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path").collect()
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in sorted(r.path for r in files):
-        by_header.setdefault(tuple(read_csv_extract(spark, path, encoding).columns), []).append(path)
+    by_header = _headers(spark, folder, encoding)
     if not by_header:
         raise ValueError(f"no extracts in {folder}")
-    entry = F.split_part(F.col("_metadata.file_path"), F.lit(f"/{folder.rstrip('/').split('/')[-1]}/"), F.lit(-1))
+    entry = F.split_part(_file_path(), F.lit(f"/{folder.rstrip('/').split('/')[-1]}/"), F.lit(-1))
     name = F.regexp_replace(F.split_part(entry, F.lit("/"), F.lit(1)), r"^file=|\.csv$", "")
     frames = []
     for paths in by_header.values():

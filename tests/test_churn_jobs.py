@@ -87,3 +87,15 @@ def test_a_rewritten_snapshot_gets_its_own_model(spark, sf0001, tmp_path):
     assert churn.default_model_dir(spark, folder) == first
     spark.read.parquet(f"{sf0001}/customer_snapshot.parquet").limit(20).write.mode("overwrite").parquet(f"{folder}/customer_snapshot.parquet")
     assert churn.default_model_dir(spark, folder) != first
+
+
+def test_sampled_fits_keep_statistics_of_all_training_rows(spark, sf0001, tmp_path):
+    train = churn.split_customers(spark, sf0001).filter("split = 'train'").select("CustomerID").orderBy("CustomerID").collect()
+    sampled = {r.CustomerID for r in models.bounded_sample(spark.createDataFrame(train), 20).collect()}
+    rare = next(r.CustomerID for r in train if r.CustomerID not in sampled)
+    folder = _copy(spark, sf0001, tmp_path / "rare", lambda df: df.withColumn("MaritalStatus", F.when(F.col("CustomerID") == rare, "Widowed").otherwise(F.col("MaritalStatus"))))
+    data = churn.training_data(spark, folder, max_rows=20)
+    assert "MaritalStatus_Widowed" in data.encoder.feature_names
+    assert data.prep == churn.training_data(spark, folder).prep
+    originals = {r.CustomerID for r in data.balanced.where("not synthetic").collect()}
+    assert originals == sampled and len(originals) < len(train)

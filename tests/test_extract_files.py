@@ -35,3 +35,14 @@ def test_missing_columns_name_the_file(spark, tmp_path):
     (tmp_path / "broken.csv").write_text("Invoice,Price\n1,2\n")
     with pytest.raises(MissingColumnsError, match="broken.csv.*StockCode"):
         read_extract_files(spark, str(tmp_path))
+
+
+def test_jobs_grow_with_headers_not_files(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"e {i:02}+%.csv").write_text(FIRST if i % 2 else SECOND, encoding="utf-8")
+    spark.sparkContext.setJobGroup("headers", "count jobs")
+    lines = read_extract_files(spark, str(tmp_path))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("headers"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 8 and lines.count() == 90
+    assert {r.file for r in lines.select("file").distinct().collect()} == {f"e {i:02}+%" for i in range(60)}
