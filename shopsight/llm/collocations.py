@@ -7,9 +7,9 @@ phrases, its largest subtrees leave as sorted runs.  Runs are merged by
 ranges of phrases, so each merging task holds the phrases of neighbouring
 prefixes and a common first word spreads over several tasks.
 
-A phrase can only be frequent if all its words and neighbouring pairs are.  A
-first pass therefore counts these by hash and marks the frequent ones in a bit
-table of fixed size.  Hashes that collide only let a few more phrases be counted;
+A phrase can only be frequent if all its words, pairs and triples are.  Two
+passes therefore count these by hash, first words and pairs, then triples of
+frequent pairs, and mark the frequent ones in a bit table of fixed size.  Hashes that collide only let a few more phrases be counted;
 all counts that are returned are exact.
 
 Defined cases: a null text is empty and a null language is ``und``; repeated
@@ -19,6 +19,7 @@ an empty result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,9 +37,13 @@ LONGEST, LEAST_COUNT, TOP = 5, 100, 2000
 #: Bits of a hash that name the place of a word or pair in the table of frequent ones (16 MB).
 PLACE_BITS = 27
 #: Phrases in one hash table before it bursts, and in a task's trie before subtrees leave it.
-TABLE_PHRASES, TRIE_PHRASES = 4096, 400_000
+TABLE_PHRASES, TRIE_PHRASES = 4096, 300_000
 #: Different words that a task numbers before it starts anew.
-NUMBERED_WORDS = 500_000
+NUMBERED_WORDS = 300_000
+#: Characters of one language that are taken up together, and of all languages that wait for it.
+CHARS_TOGETHER = 4_000_000
+#: Bits of a place inside its block; a block's counts are added up in one go.
+BLOCK_BITS = 19
 #: Upper-case letters to lower case, marks that end a piece to full stops, tabs to blanks.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 
@@ -69,37 +74,94 @@ class Words(dict):
         return np.fromiter(map(self.__getitem__, found), np.int64, len(found))
 
 
-def places(hashes: np.ndarray, after: np.ndarray | None = None) -> np.ndarray:
-    """The place of each word, or of each pair of a word and the one after it, in the table of frequent ones."""
-    mixed = hashes if after is None else hashes * np.uint64(0x9E3779B97F4A7C15) + after
+def places(first: np.ndarray, *after: np.ndarray) -> np.ndarray:
+    """The place of each word, or of each word and those after it, in the table of frequent ones."""
+    mixed = first
+    for own in after:
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + own
     return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
 
+class Frequent:
+    """The bit table of places that may hold frequent words, pairs and triples."""
+
+    def __init__(self, table: np.ndarray):
+        self.table = table
+
+    def marked(self, place: np.ndarray) -> np.ndarray:
+        return (self.table[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+    def joined(self, numbers: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words may stand in a frequent phrase, and which of them together with the next one."""
+        known = self.marked(places(hashes))[numbers] & (numbers > 0)
+        return known, known[:-1] & known[1:] & self.marked(places(hashes[numbers[:-1]], hashes[numbers[1:]]))
+
+    def triples(self, numbers: np.ndarray, hashes: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where three words begin whose pairs may both be frequent, and the places of these triples."""
+        at = np.flatnonzero(joined[:-1] & joined[1:])
+        return at, places(*(hashes[numbers[at + k]] for k in range(3)))
+
+
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
-    """Texts of one language at a time from rows (lang, text)."""
+    """Texts of one language at a time from rows (lang, text), many together."""
+    waiting: dict[str, list[str]] = {}
+    chars = 0
     for batch in batches:
         langs = batch[0].dictionary_encode()
         for number, lang in enumerate(langs.dictionary.to_pylist()):
             for part in text_slices(batch[1].filter(pa.array(langs.indices.to_numpy() == number))):
-                yield lang, part
+                waiting.setdefault(lang, []).extend(part)
+                chars += sum(map(len, part))
+                if chars > CHARS_TOGETHER:
+                    yield from waiting.items()
+                    waiting, chars = {}, 0
+    yield from waiting.items()
 
 
 def _language_seed(lang: str) -> int:
     return xxhash.xxh32_intdigest(lang.encode())
 
 
-def _place_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often the words and pairs of each place occur (null, place, n), and the number of words (lang, null, n)."""
+def _place_counts(batches: Iterator[pa.RecordBatch], most: int, frequent: Frequent | None = None) -> Iterator[pa.RecordBatch]:
+    """Places at which words and pairs fall, by block: numbers inside the block, and how often, up to ``most``.
+
+    With ``frequent`` words and pairs known, places of triples.
+    """
     known: dict[str, Words] = {}
     for lang, texts in _by_language(batches):
         if sum(map(len, known.values())) > NUMBERED_WORDS:
             known.clear()
         words = known.setdefault(lang, Words(_language_seed(lang)))
         numbers = words.number(texts)
-        own = words.hashes()[numbers]
-        word, pair = numbers > 0, (numbers[:-1] > 0) & (numbers[1:] > 0)
-        place, n = np.unique(np.concatenate([places(own[word]), places(own[:-1][pair], own[1:][pair])]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array([lang, *[None] * len(place)], pa.string()), pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(place)]), pa.array(np.append(word.sum(), n))], ["lang", "place", "n"])
+        if frequent:
+            found = frequent.triples(numbers, words.hashes(), frequent.joined(numbers, words.hashes())[1])[1]
+        else:
+            own, pair = words.hashes()[numbers], (numbers[:-1] > 0) & (numbers[1:] > 0)
+            found = np.concatenate([places(own[numbers > 0]), places(own[:-1][pair], own[1:][pair])])
+        place, n = np.unique(found, return_counts=True)
+        block, start = np.unique(place >> BLOCK_BITS, return_index=True)
+        edges = np.append(start, len(place)).astype(np.int32)
+        inside = (place & (1 << BLOCK_BITS) - 1).astype("<u4")
+        columns = [pa.BinaryArray.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(edges * x.itemsize), pa.py_buffer(x)]) for x in (inside, np.minimum(n, most).astype("<u2"))]
+        yield pa.RecordBatch.from_arrays([pa.array(block.astype(np.int32)), *columns], ["block", "inside", "n"])
+
+
+def _frequent_bits(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """One bit for each place of a block, set if its counts add up to ``least``; rows come sorted by block."""
+    block, total = None, np.zeros(1 << BLOCK_BITS, np.int64)
+
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.packbits(total >= least, bitorder="little").tobytes()])], ["block", "bits"])
+
+    for batch in batches:
+        for own, inside, n in zip(*(c.to_pylist() for c in batch.columns)):
+            if own != block:
+                if block is not None:
+                    yield row()
+                block, total[:] = own, 0
+            total[np.frombuffer(inside, "<u4")] += np.frombuffer(n, "<u2")
+    if block is not None:
+        yield row()
 
 
 class HatTrie:
@@ -156,38 +218,48 @@ class HatTrie:
             yield list(self._walk(node, (first,)))
 
 
-def batch_phrases(words: np.ndarray, joined: np.ndarray, longest: int = LONGEST) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def batch_phrases(words: np.ndarray, joined: np.ndarray, triples: np.ndarray, longest: int = LONGEST) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Different phrases of a batch by length, as rows of word numbers, and how often each occurs.
 
-    ``joined`` tells which neighbours may stand in one phrase.
+    ``joined`` and ``triples`` tell where two and three words begin that may stand in one phrase.
     """
-    at = np.flatnonzero(words)
-    code, many = np.unique(words[at], return_inverse=True)[1], int(words.max(initial=0)) + 1
-    for length in range(1, longest + 1):
-        if length > 1:
-            on = at + length - 2
-            keep = on < len(joined)
-            keep[keep] = joined[on[keep]]
-            at, code = at[keep], code[keep] * many + words[at[keep] + length - 1]
+    count = np.bincount(words)
+    count[0] = 0
+    known = np.flatnonzero(count)
+    yield known[:, None], count[known]
+    at, code, many = np.flatnonzero(words), words[words > 0], len(count)
+    for length in range(2, longest + 1):
+        allowed, on = (joined, at) if length == 2 else (triples, at + length - 3)
+        keep = on < len(allowed)
+        keep[keep] = allowed[on[keep]]
+        at, code = at[keep], code[keep] * many + words[at[keep] + length - 1]
         if not len(at):
             return
         _, first, code, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
         yield words[at[first][:, None] + np.arange(length)], count
 
 
-def _phrase_runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sorted runs (lang, phrase, words, n) of the phrases whose words and neighbouring pairs are all marked in ``frequent``."""
+def _phrase_runs(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
+    """Sorted runs (lang, phrase, words, n) of the phrases whose words, pairs and triples may all be frequent.
+
+    The number of all words of a language comes as the phrase of no words.
+    """
     tries: dict[str, tuple[Words, HatTrie]] = {}
+    total: Counter[str] = Counter()
 
-    def marked(place: np.ndarray) -> np.ndarray:
-        return (frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+    def batch(lang: str, phrase: list, length: list, n: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(length, pa.int32()), pa.array(n, pa.int64())], ["lang", "phrase", "words", "n"])
 
     def runs(lang: str, keep: int) -> Iterator[pa.RecordBatch]:
         words, trie = tries[lang]
+        spelled, rows = words.spelled, []
         for subtree in trie.shed(keep):
-            run = sorted((b" ".join([words.spelled[w] for w in phrase]), len(phrase), n) for phrase, n in subtree)
-            phrase, length, n = zip(*run)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(run), pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(length, pa.int32()), pa.array(n, pa.int64())], ["lang", "phrase", "words", "n"])
+            rows += sorted((b" ".join([spelled[w] for w in phrase]), len(phrase), n) for phrase, n in subtree)
+            if len(rows) > 50_000:
+                yield batch(lang, *zip(*rows))
+                rows = []
+        if rows:
+            yield batch(lang, *zip(*rows))
 
     for lang, texts in _by_language(batches):
         if sum(len(words) for words, _ in tries.values()) > NUMBERED_WORDS:
@@ -196,37 +268,50 @@ def _phrase_runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Ite
             tries.clear()
         words, trie = tries.setdefault(lang, (Words(_language_seed(lang)), HatTrie()))
         numbers = words.number(texts)
-        own = words.hashes()
-        known = marked(places(own))[numbers] & (numbers > 0)
-        joined = known[:-1] & known[1:] & marked(places(own[numbers[:-1]], own[numbers[1:]]))
-        for phrases, counts in batch_phrases(np.where(known, numbers, 0), joined):
+        total[lang] += int((numbers > 0).sum())
+        known, joined = frequent.joined(numbers, words.hashes())
+        at, place = frequent.triples(numbers, words.hashes(), joined)
+        triples = np.zeros(len(numbers), bool)
+        triples[at] = frequent.marked(place)
+        for phrases, counts in batch_phrases(np.where(known, numbers, 0), joined, triples):
             for phrase, n in zip(map(tuple, phrases.tolist()), counts.tolist()):
                 trie.add(phrase, n)
         if trie.size > TRIE_PHRASES:
             yield from runs(lang, TRIE_PHRASES // 2)
     for lang in tries:
         yield from runs(lang, 0)
+    for lang, n in total.items():
+        yield batch(lang, [b""], [0], [n])
 
 
-def frequent_places(texts: DataFrame, least: int) -> tuple[DataFrame, np.ndarray]:
-    """Words of each language (lang, n), and the bit table of places whose words or pairs occur ``least`` times together."""
-    counted = texts.mapInArrow(_place_counts, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
-    kept = counted.where((F.col("n") >= least) | F.col("lang").isNotNull()).checkpoint()
-    number = F.col("place") + 1  # Spark numbers bits from 1
-    blocks = kept.where("place is not null").groupBy(F.bitmap_bucket_number(number).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+def _add_frequent(texts: DataFrame, least: int, table: np.ndarray, known: bool) -> None:
+    """Mark the places in ``table`` that occur ``least`` times: of words and pairs, or of triples once those are ``known``."""
+    most = min(least, 65_535)  # counts beyond the limit don't matter one by one
+    shared = texts.sparkSession.sparkContext.broadcast(Frequent(table) if known else None)
+    counted = texts.mapInArrow(lambda rows: _place_counts(rows, most, shared.value), "block int, inside binary, n binary")
+    dealt = counted.repartition("block").sortWithinPartitions("block")
+    size = (1 << BLOCK_BITS) // 8
+    for block, bits in dealt.mapInArrow(lambda rows: _frequent_bits(rows, least), "block int, bits binary").collect():
+        table[block * size : (block + 1) * size] |= np.frombuffer(bits, np.uint8)
+
+
+def frequent_places(texts: DataFrame, least: int) -> Frequent:
+    """The places whose words, pairs or triples occur ``least`` times together."""
     table = np.zeros((1 << PLACE_BITS) // 8, np.uint8)
-    for block, bits in blocks.collect():
-        start = (block - 1) * len(bits)
-        table[start : start + len(bits)] = np.frombuffer(bits, np.uint8)
-    return kept.where("lang is not null").select("lang", "n"), table
+    _add_frequent(texts, least, table, False)
+    _add_frequent(texts, least, table, True)
+    return Frequent(table)
 
 
-def count_phrases(texts: DataFrame, table: np.ndarray, least: int) -> DataFrame:
-    """lang, phrase, words and a, the number of times it occurs, for phrases that occur at least ``least`` times."""
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+def count_phrases(texts: DataFrame, frequent: Frequent, least: int) -> DataFrame:
+    """lang, phrase, words and a, the number of times it occurs, for phrases that occur at least ``least`` times.
+
+    The phrase of no words has the number of all words of its language.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
     runs = texts.mapInArrow(lambda rows: _phrase_runs(rows, shared.value), "lang string, phrase string, words int, n long").checkpoint()
     merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a"))
-    return merged.where(F.col("a") >= least).checkpoint()
+    return merged.where((F.col("a") >= least) | (F.col("words") == 0)).checkpoint()
 
 
 def score_cuts(phrases: DataFrame, totals: DataFrame) -> DataFrame:
@@ -252,8 +337,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, cove
     ship_package(spark)
     checkpoint_root(spark)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    totals, table = frequent_places(texts, least)
-    phrases = count_phrases(texts, table, least)
+    counted = count_phrases(texts, frequent_places(texts, least), least)
+    totals, phrases = counted.where("words = 0").select("lang", F.col("a").alias("n")), counted.where("words > 0")
     inner = F.expr("flatten(transform(sequence(2, words - 1), size -> transform(sequence(1, words - size + 1), start -> array_join(slice(split(phrase, ' '), start, size), ' '))))")
     longest = phrases.where("words > 2").select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     scored = score_cuts(phrases, totals).join(longest, ["lang", "phrase"], "left")
