@@ -8,8 +8,10 @@ training text is left out of the counts that scale its own n-grams, so what
 it alone has doesn't speak for its label.  A text's score depends on which
 n-grams it has, not on how often.
 
-All labelled documents are counted, and all are used in the regression: each
-task fits the documents of its own part, and the coefficients are averaged.
+All labelled documents are counted, and all are used in the regression.  Each
+round starts from shared coefficients; every task goes once through the
+documents of its own part, and the changes of all parts are added up.  Several
+rounds let n-grams count in full that only few parts have.
 
 Defined cases: null and empty texts get the score of a text without n-grams;
 documents repeated under one id train once, with the smallest text; labels
@@ -41,6 +43,8 @@ SLOT_BITS = 20
 PRIOR_TEXTS = 30
 #: Labelled documents that one task fits; their slots take about 40 kB each.
 TEXTS_A_PART = 4000
+#: Times that the regression goes through all labelled documents.
+ROUNDS = 4
 #: Rows that a table of slots is cut into when tasks add theirs up.
 BLOCKS = 256
 THRESHOLD = 0.3
@@ -84,29 +88,40 @@ def log_ratios(other: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray
     return (np.log(ratio) - math.log(share / (1 - share))).astype(np.float32)
 
 
-def fit_part(texts: list[str], toxic: np.ndarray, counts: np.ndarray, share: float, rounds: int = 4) -> tuple[np.ndarray, float]:
-    """Coefficients and bias of a logistic regression, by normalised gradient steps from text to text."""
+def fit_round(texts: list[str], toxic: np.ndarray, counts: np.ndarray, share: float, w: np.ndarray, bias: float, k: int) -> tuple[np.ndarray, float]:
+    """Coefficients and bias of a logistic regression after its ``k``-th pass, by normalised gradient steps from text to text."""
     own = [log_ratios(counts[0] - 1, counts[1], share), log_ratios(counts[0], counts[1] - 1, share)]
-    slots, draw = [x.astype(np.int32) for x in all_slots(texts)], np.random.default_rng(0)
-    w, bias = np.zeros(1 << SLOT_BITS, np.float32), math.log(share / (1 - share))
-    for k in range(1, rounds + 1):
-        for i in draw.permutation(len(texts)):
-            at, y = slots[i].astype(np.intp), int(toxic[i])
-            x, before = own[y].take(at), w.take(at)
-            off = 1 / (1 + math.exp(-min(30.0, max(-30.0, float(before @ x) + bias)))) - y
-            step = 2 / k * off / (1 + float(x @ x))
-            w[at] = before - np.float32(step) * x
-            bias -= step
+    slots, w = [x.astype(np.int32) for x in all_slots(texts)], w.copy()
+    for i in np.random.default_rng(k).permutation(len(texts)):
+        at, y = slots[i].astype(np.intp), int(toxic[i])
+        x, before = own[y].take(at), w.take(at)
+        off = 1 / (1 + math.exp(-min(30.0, max(-30.0, float(before @ x) + bias)))) - y
+        step = 2 / k * off / (1 + float(x @ x))
+        w[at] = before - np.float32(step) * x
+        bias -= step
     return w, bias
 
 
-def train(texts: list[str], toxic: np.ndarray) -> Model:
-    """Fit the classifier; ``toxic`` is a boolean for each text."""
+def add_changes(w: np.ndarray, bias: float, changes: np.ndarray) -> tuple[np.ndarray, float]:
+    """Coefficients and bias after a round; ``changes`` has the summed changes of both over all parts and the number of parts.
+
+    The sum would overshoot for n-grams that all parts have, the mean would lose those that few have; the coefficients
+    take the value between the two.
+    """
+    parts = float(changes[-1])
+    return (w + changes[:-2] / math.sqrt(parts)).astype(np.float32), bias + float(changes[-2]) / parts
+
+
+def train(texts: list[str], toxic: np.ndarray, parts: int = 1) -> Model:
+    """Fit the classifier as ``parts`` tasks would do it together; ``toxic`` is a boolean for each text."""
     share = float(toxic.mean()) if len(toxic) else 0.0
     if share in (0.0, 1.0):
         return one_sided(share)
     counts = count_slots(texts, toxic)
-    w, bias = fit_part(texts, toxic, counts, share)
+    w, bias = np.zeros(1 << SLOT_BITS, np.float32), math.log(share / (1 - share))
+    for k in range(1, ROUNDS + 1):
+        done = [fit_round(texts[p::parts], toxic[p::parts], counts, share, w, bias, k) for p in range(parts)]
+        w, bias = add_changes(w, bias, sum(np.append(own - w, [b - bias, 1]) for own, b in done))
     return Model(w * log_ratios(*counts, share), bias)
 
 
@@ -152,14 +167,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     if share in (0.0, 1.0):
         return one_sided(share)
     counts = _added(rows, lambda texts, toxic: count_slots(texts, toxic).ravel()).reshape(2, -1)
-    shared = spark.sparkContext.broadcast(counts)
+    known = spark.sparkContext.broadcast(counts)
+    w, bias = np.zeros(1 << SLOT_BITS, np.float32), math.log(share / (1 - share))
+    for k in range(1, ROUNDS + 1):
+        start = spark.sparkContext.broadcast((w, bias))
 
-    def fit(texts: list[str], toxic: np.ndarray) -> np.ndarray:
-        w, bias = fit_part(texts, toxic, shared.value, share)
-        return np.append(w, bias) * (len(texts) / seen.n)
+        def fit(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+            before, bias_before = start.value
+            after, bias_after = fit_round(texts, toxic, known.value, share, before, bias_before, k)
+            return np.append(after - before, [bias_after - bias_before, 1])
 
-    *w, bias = np.split(_added(rows, fit), [1 << SLOT_BITS])
-    return Model(w[0] * log_ratios(*counts, share), float(bias[0]))
+        w, bias = add_changes(w, bias, _added(rows, fit))
+    return Model(w * log_ratios(*counts, share), bias)
 
 
 def toxicity_column(spark: SparkSession, model: Model, text: Column) -> Column:

@@ -173,7 +173,8 @@ def test_classifier_finds_planted_words():
     assert toxicity.train([], np.empty(0, bool)).bias < 0
 
 
-def test_classifier_learns_words_of_few_texts():
+@pytest.mark.parametrize("parts", [1, 8])
+def test_classifier_learns_words_of_few_texts(parts):
     draw = random.Random(12)
     texts, toxic = [], []
     for i in range(1200):
@@ -182,7 +183,7 @@ def test_classifier_learns_words_of_few_texts():
             own[draw.randrange(60)] = "wvutsr" if i % 80 == 0 else "zzyxqq"  # made up, stand for insults of a small and a large language
         texts.append(" ".join(own))
         toxic.append(i % 8 == 0)
-    model = toxicity.train(texts[:1000], np.array(toxic[:1000]))
+    model = toxicity.train(texts[:1000], np.array(toxic[:1000]), parts)
     found = toxicity.score(model, texts[1000:]) >= 0.3
     rare = np.array(["wvutsr" in t for t in texts[1000:]])
     assert found[rare].all() and not found[~np.array(toxic[1000:])].any()
