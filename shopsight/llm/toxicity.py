@@ -41,7 +41,7 @@ SIZES = range(3, 8)
 SLOT_BITS = 20
 #: Texts without news about its n-grams that are added to the counts of every slot.
 PRIOR_TEXTS = 30
-#: Labelled documents that one task fits; their slots take about 40 kB each.
+#: Labelled documents that one task fits.
 TEXTS_A_PART = 4000
 #: Times that the regression goes through all labelled documents.
 ROUNDS = 4
@@ -91,9 +91,9 @@ def log_ratios(other: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray
 def fit_round(texts: list[str], toxic: np.ndarray, counts: np.ndarray, share: float, w: np.ndarray, bias: float, k: int) -> tuple[np.ndarray, float]:
     """Coefficients and bias of a logistic regression after its ``k``-th pass, by normalised gradient steps from text to text."""
     own = [log_ratios(counts[0] - 1, counts[1], share), log_ratios(counts[0], counts[1] - 1, share)]
-    slots, w = [x.astype(np.int32) for x in all_slots(texts)], w.copy()
+    place, w = np.zeros(1 << SLOT_BITS, np.int32), w.copy()
     for i in np.random.default_rng(k).permutation(len(texts)):
-        at, y = slots[i].astype(np.intp), int(toxic[i])
+        at, y = text_slots(texts[i], place), int(toxic[i])
         x, before = own[y].take(at), w.take(at)
         off = 1 / (1 + math.exp(-min(30.0, max(-30.0, float(before @ x) + bias)))) - y
         step = 2 / k * off / (1 + float(x @ x))
@@ -105,8 +105,8 @@ def fit_round(texts: list[str], toxic: np.ndarray, counts: np.ndarray, share: fl
 def add_changes(w: np.ndarray, bias: float, changes: np.ndarray) -> tuple[np.ndarray, float]:
     """Coefficients and bias after a round; ``changes`` has the summed changes of both over all parts and the number of parts.
 
-    The sum would overshoot for n-grams that all parts have, the mean would lose those that few have; the coefficients
-    take the value between the two.
+    The sum would overshoot for n-grams that all parts have, the mean would lose those that few have; what is added
+    lies between the two.
     """
     parts = float(changes[-1])
     return (w + changes[:-2] / math.sqrt(parts)).astype(np.float32), bias + float(changes[-2]) / parts
