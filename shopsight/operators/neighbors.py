@@ -79,6 +79,9 @@ def block_join(
         rb = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns if c != block_col], F.col(block_col).alias("_bj"))
         rb = rb.join(plan, "_bj")
 
+    # Both sides are shuffled by these numbers: equal ones of different types would go to different tasks.
+    lb, rb = (side.withColumns({c: F.col(c).cast("long") for c in ("_bi", "_bj")}) for side in (lb, rb))
+
     def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         lpdf = lpdf.drop(columns=["_bi", "_bj"])
         rpdf = rpdf.drop(columns=["_bi", "_bj"]).rename(columns=lambda c: c[3:] if c.startswith("_r_") else c)
