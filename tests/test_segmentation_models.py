@@ -75,6 +75,34 @@ def test_dbscan_matches_brute_force(spark, block_rows):
             assert lab[i] == -1
 
 
+def test_dbscan_compares_points_where_cells_leave_it_open(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    xs = rng.uniform(0, 7, size=(450, 2))
+    found = []
+    decide = clustering._decided_links
+
+    def counted(*args):
+        links = decide(*args)
+        found.append(links.count())
+        return links
+
+    monkeypatch.setattr(clustering, "_decided_links", counted)
+    monkeypatch.setattr(clustering, "_CELL_PART_ROWS", 2)  # crowded cells are cut into parts
+    got = clustering.dbscan_labels(_points(spark, xs), eps=0.4, min_samples=5).toPandas()
+    got = got.sort_values("CustomerID")
+    core, comp, _ = _brute_dbscan(xs, 0.4, 5)
+    assert found and found[0] > 0
+    assert list(got.is_core) == list(core)
+    pairs = set(zip(got.cluster.to_numpy()[core], comp[core]))
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) > 5
+
+
+def test_dbscan_without_core_points_or_rows(spark):
+    lonely = _points(spark, [[0.0, 0.0], [9.0, 9.0]])
+    assert {tuple(r)[1:] for r in clustering.dbscan_labels(lonely, eps=1.0, min_samples=2).collect()} == {(-1, False)}
+    assert clustering.dbscan_labels(lonely.filter("CustomerID < 0"), eps=1.0).count() == 0
+
+
 def _naive_ward(xs, k):
     groups = [[i] for i in range(len(xs))]
     while len(groups) > k:
