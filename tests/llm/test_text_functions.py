@@ -133,7 +133,7 @@ def test_license_phrases_against_plain_search():
         got = scanner.scan("-".join(words).upper())
         assert got[:4] == (len(words), len(found), min(found)[0] if found else None, max(found)[0] if found else None)
         assert got[4] == ",".join(sorted({label for _, label in found}))
-    notice = licenses.TEMPLATES[0][1]
+    notice = licenses.TEMPLATES[0][-1]
     assert "mit" in scanner.scan("Some text. " + notice.replace("obtaining", "getting"))[5]
     assert scanner.scan("a plain sentence about software and the public")[5] == ""
 
