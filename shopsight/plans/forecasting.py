@@ -137,7 +137,9 @@ def run_forecast_stage(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     from shopsight.plans import segmentation
 
     alpha, beta = lifecycle_parameters(spark, data_dir)
-    trend = forecast.segment_trend(segmentation.segmented(spark, data_dir), "SegmentName", alpha, beta)
+    prepared = snap.prepared_table(spark, data_dir)
+    named = prepared.join(segmentation.named_segments(spark, data_dir, prepared), "CustomerID")
+    trend = forecast.segment_trend(named, "SegmentName", alpha, beta)
     report = {"curve": curve, "backtest": tests, "forecast": fc,
               "segment_trend": [r.asDict() for r in trend.collect()]}
     write_small_json(spark, f"{out}/lifecycle_forecast.json", report)

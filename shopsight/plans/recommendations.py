@@ -31,7 +31,8 @@ def neighbor_votes_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(recommendation table, segment-by-category affinity)."""
-    rows = segmentation.segmented(spark, data_dir).cache()
+    prepared = snap.prepared_table(spark, data_dir)
+    rows = prepared.join(segmentation.named_segments(spark, data_dir, prepared), "CustomerID").cache()
     knn = neighbors.knn_join(recommend.behavior_features(rows), k=NEIGHBOURS)
     votes = recommend.neighbor_votes(knn, rows)
     affinity = segments.segment_affinity(rows, "SegmentName", "PreferedOrderCat")
