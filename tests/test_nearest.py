@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from shopsight.operators import neighbors
+from shopsight.operators import churn, neighbors
 
 
 def _rows(spark, xs):
@@ -31,3 +31,11 @@ def test_a_far_row_does_not_widen_the_search_of_others(spark):
     home = neighbors._search_at_home(boxed, 6, 9, prune=True)
     asked = home.selectExpr("sum(size(others)) AS n").first().n
     assert asked < 4000  # every row in each of the 19 other boxes would be 76,000
+
+
+def test_balancing_does_not_repeat_the_encoding(spark):
+    rows = _rows(spark, np.random.default_rng(7).normal(size=(60, 2)))
+    encoded = rows.selectExpr("CustomerID", "int(CustomerID < 15) AS Churn", "transform(features, v -> v * 12345.5) AS features")
+    balanced = churn.smote(encoded)
+    assert "12345.5" not in balanced._jdf.queryExecution().optimizedPlan().toString()
+    assert balanced.groupBy("Churn").count().toPandas()["count"].tolist() == [45, 45]
