@@ -39,3 +39,15 @@ def test_balancing_does_not_repeat_the_encoding(spark):
     balanced = churn.smote(encoded)
     assert "12345.5" not in balanced._jdf.queryExecution().optimizedPlan().toString()
     assert balanced.groupBy("Churn").count().toPandas()["count"].tolist() == [45, 45]
+
+
+def test_a_forest_on_many_parts_repeats(spark, monkeypatch):
+    monkeypatch.setattr(churn, "TREE_PART_ROWS", 50)
+    xs = np.random.default_rng(8).normal(size=(400, 2))
+    rows = _rows(spark, xs).selectExpr("*", "int(features[0] > 0) AS Churn").cache()
+    first, second = (
+        [r.probability for r in churn.fit_model("random_forest", rows, ["a", "b"], trees=5, max_depth=4).probability(rows)
+         .orderBy("CustomerID").collect()] for _ in range(2)
+    )
+    assert first == second
+    assert np.mean((np.array(first) > 0.5) == (xs[:, 0] > 0)) > 0.95
