@@ -22,6 +22,7 @@ score is the share of toxic ones (0 without any label).
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -136,18 +137,35 @@ def score(model: Model, texts: list[str]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(total + model.bias, -30, 30)))
 
 
+def packed_text(text: Column) -> Column:
+    """Texts as compressed bytes, a fraction of their size on disk."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(t.as_py().encode("utf-8", "surrogatepass"), 1) for t in texts], pa.binary())
+
+    return F.arrow_udf(pack, "binary")(text)
+
+
+def unpack_text(packed: bytes) -> str:
+    return zlib.decompress(packed).decode("utf-8", "surrogatepass")
+
+
 def _added(rows: DataFrame, table: Callable[[list[str], np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all partitions of the float table that ``table`` makes of a partition's texts and labels."""
+    """The sum over all partitions of the float table that ``table`` makes of a partition's packed texts and labels.
+
+    The tables are packed on their way: counts are mostly small numbers.
+    """
 
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b for b in batches if len(b)]
         if parts:
-            whole = pd.concat(parts).sort_values(["text", "toxic"])
+            whole = pd.concat(parts)
+            whole = whole.assign(text=[unpack_text(t) for t in whole.text]).sort_values(["text", "toxic"])
             made = np.array_split(table(whole.text.tolist(), whole.toxic.to_numpy(bool)).astype(np.float32), BLOCKS)
-            yield pd.DataFrame({"block": range(BLOCKS), "part": TaskContext.get().partitionId(), "sums": [x.tobytes() for x in made]})
+            yield pd.DataFrame({"block": range(BLOCKS), "part": TaskContext.get().partitionId(), "sums": [zlib.compress(x.tobytes(), 1) for x in made]})
 
     def add(own: pd.DataFrame) -> pd.DataFrame:
-        sums = sum(np.frombuffer(x, np.float32).astype(float) for x in own.sort_values("part").sums)
+        sums = sum(np.frombuffer(zlib.decompress(x), np.float32).astype(float) for x in own.sort_values("part").sums)
         return pd.DataFrame({"block": own.block[:1], "sums": [sums.astype(np.float32).tobytes()]})
 
     found = rows.select("text", "toxic").mapInPandas(make, "block int, part int, sums binary").groupBy("block").applyInPandas(add, "block int, sums binary").collect()
@@ -161,7 +179,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     parts = math.ceil(marked.count() / TEXTS_A_PART) or 1
     joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(broadcast_checked(marked, 1_000_000), "doc_id")
-    rows = joined.repartition(parts, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), (F.max("_toxic") > 0).alias("toxic")).checkpoint()
+    once = joined.repartition(parts, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), (F.max("_toxic") > 0).alias("toxic"))
+    rows = once.withColumn("text", packed_text(F.col("text"))).checkpoint()
+    if rows.rdd.getNumPartitions() > parts:
+        rows = rows.coalesce(parts)  # every task hands over whole tables of slots, however few texts it has
     seen = rows.agg(F.count("*").alias("n"), F.sum(F.col("toxic").cast("int")).alias("toxic")).first()
     share = seen.toxic / seen.n if seen.n else 0.0
     if share in (0.0, 1.0):

@@ -132,3 +132,17 @@ def test_archive_audit_finds_planted_damage(spark):
 def test_pipeline_runs_on_real_tables(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 0 and [name for name, _ in corpus_pipeline.STAGES] == ["quality rules", "toxicity", "near duplicates", "packing"]
+
+
+def test_toxicity_fit_hands_over_few_tables(spark, monkeypatch):
+    # Made-up texts; "zqx" stands for what makes a text toxic.
+    rows = [(i, f"text {i} {'zqx zqx' if i % 4 == 0 else 'abc'} é", int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tasks, added, deal = [], toxicity._added, type(docs).repartition
+    monkeypatch.setattr(toxicity, "_added", lambda texts, table: tasks.append(texts.rdd.getNumPartitions()) or added(texts, table))
+    plain = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    monkeypatch.setattr(type(docs), "repartition", lambda self, n, *by: deal(self, 40, *by))
+    spread = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert set(tasks) == {1}
+    assert (plain.weights == spread.weights).all() and plain.bias == spread.bias
+    assert (toxicity.score(plain, [r[1] for r in rows]) >= 0.3).tolist() == [r[2] == 1 for r in rows]
