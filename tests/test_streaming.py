@@ -138,3 +138,14 @@ def test_stream_queries_match_sql(spark, sf001):
     assert assert_same_rows(ingest.stream_transaction_ingest_query(spark, sf001), sf001, tx.CURRENT_CLEAN_LINES_SQL)
     assert assert_same_rows(ingest.stream_monthly_revenue_query(spark, sf001), sf001, tx.CURRENT_MONTHLY_REVENUE_SQL)
     assert assert_same_rows(upsert.rfm_upsert_query(spark, sf001), sf001, tx.CURRENT_CUSTOMER_RFM_SQL)
+
+
+def test_waiting_files_share_a_micro_batch(spark, sf0001, tmp_path):
+    schema, parts = _split_extract(spark, sf0001, str(tmp_path / "prepared"))
+    watched = tmp_path / "incoming"
+    watched.mkdir()
+    for i, p in enumerate(parts):
+        _land(p, watched, i)
+    query = ingest.start_monthly_stream(ingest.extract_stream(spark, str(watched), schema), str(tmp_path / "state"), str(tmp_path / "cp"))
+    query.awaitTermination()
+    assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
