@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,10 @@ def test_sampled_fits_keep_statistics_of_all_training_rows(spark, sf0001, tmp_pa
     assert data.prep == churn.training_data(spark, folder).prep
     originals = {r.CustomerID for r in data.balanced.where("not synthetic").collect()}
     assert originals == sampled and len(originals) < len(train)
+
+
+def test_models_are_fitted_side_by_side(spark, sf0001, tmp_path, monkeypatch):
+    together, fit = threading.Barrier(2, timeout=60), churn.fit
+    monkeypatch.setattr(churn, "fit", lambda data, kind: together.wait() >= 0 and fit(data, kind))
+    table, _ = churn.train_and_select(spark, sf0001, str(tmp_path / "model"), kinds=("logistic", "decision_tree"))
+    assert [r.model for r in table.collect()] == ["Logistic Regression", "Decision Tree"]

@@ -62,3 +62,14 @@ def test_boosted_trees_use_several_tasks(spark, monkeypatch):
     model = churn.fit_model("boosted_trees", rows, ["a", "b"], rounds=4, max_depth=3)
     assert tasks == [4]
     assert model.probability(rows).filter("(probability > 0.5) = (Churn = 1)").count() > 380
+
+
+def test_linear_models_use_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(churn, "TREE_PART_ROWS", 100)
+    tasks, vectors = [], churn._vectors
+    monkeypatch.setattr(churn, "_vectors", lambda train, *a: tasks.append(train.rdd.getNumPartitions()) or vectors(train, *a))
+    xs = np.random.default_rng(11).normal(size=(400, 2))
+    rows = _rows(spark, xs).selectExpr("*", "int(features[0] > 0) AS Churn").cache()
+    model = churn.fit_model("logistic", rows, ["a", "b"])
+    assert tasks == [4]
+    assert model.probability(rows).filter("(probability > 0.5) = (Churn = 1)").count() > 380
