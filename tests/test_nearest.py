@@ -64,6 +64,26 @@ def test_boosted_trees_use_several_tasks(spark, monkeypatch):
     assert model.probability(rows).filter("(probability > 0.5) = (Churn = 1)").count() > 380
 
 
+def test_two_blocks_meet_once_for_the_distance_sums_of_both(spark, monkeypatch):
+    tiles, join = [], neighbors.block_join
+    monkeypatch.setattr(neighbors, "block_join", lambda *a, pairs=None, **kw: tiles.append(pairs and pairs.count()) or join(*a, pairs=pairs, **kw))
+    x = np.random.default_rng(10).normal(size=(90, 3)) + 1000.0
+    x[1] = x[0]  # equal points of different clusters
+    rows = spark.createDataFrame([(i, i % 3, 1.0 + i % 2, x[i].tolist()) for i in range(90)], "id long, cluster int, w double, features array<double>")
+    got = {(r.id, r.cluster): (r.dist_sum, r.weight) for r in neighbors.cluster_distance_sums(rows, block_rows=30).collect()}
+    assert tiles == [6]  # three blocks, each with itself and the later ones
+    distance, w, cluster = np.sqrt(((x[:, None] - x) ** 2).sum(2)), 1.0 + np.arange(90) % 2, np.arange(90) % 3
+    for (i, c), found in got.items():
+        np.testing.assert_allclose(found, (distance[i, cluster == c] @ w[cluster == c], w[cluster == c].sum()), rtol=1e-9)
+    assert len(got) == 270
+
+
+def test_equal_points_have_no_distance():
+    x = np.array([[1e6 + 0.1, 3.3], [5.0, 0.7]])
+    one = np.ones((1, 1))
+    assert all(neighbors._tile_sums(p[None], p[None], one, one)[0] == 0 for p in x)
+
+
 def test_linear_models_use_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(churn, "TREE_PART_ROWS", 100)
     tasks, vectors = [], churn._vectors
