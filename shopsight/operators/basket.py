@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsight.functions import round_half_even
+from shopsight.functions import broadcast_checked, distributed_row_number, round_half_even
+from shopsight.session import checkpoint_root
 
 
 def top_product_lines(clean: DataFrame, top_n: int = 60) -> DataFrame:
@@ -115,46 +116,91 @@ def affinity_document(affinity: DataFrame) -> DataFrame:
 CHARGE_CODES = ["POST", "M", "ADJUST"]
 
 
-def product_recommendations(clean: DataFrame, per_customer: int = 5, min_support: int = 5) -> DataFrame:
+# Best companions of each product that are tried first; only buyers who own nearly all of them look further.
+FIRST_COMPANIONS = 50
+
+
+def _companions(baskets: DataFrame, min_support: int) -> DataFrame:
+    """For each product ``because``, the ``products`` bought with it, best first, and in ``less`` their negative confidences.
+
+    ``baskets`` holds one array of product numbers per invoice.
+    """
+    pairs = (
+        baskets.select("items", F.posexplode("items").alias("at", "a"))
+        .select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("support")).filter(F.col("support") >= min_support)
+    )
+    sides = F.array(F.struct(F.col("a").alias("because"), F.col("b").alias("product")),
+                    F.struct(F.col("b").alias("because"), F.col("a").alias("product")))
+    invoices = baskets.select(F.explode("items").alias("because")).groupBy("because").agg(F.count(F.lit(1)).alias("invoices"))
+    scored = pairs.select("support", F.inline(sides)).join(broadcast_checked(invoices.checkpoint()), "because").select(
+        "because", (-100.0 * F.col("support") / F.col("invoices")).alias("less"), "product"
+    )
+    # One array per product, no longer than the catalogue.
+    best = scored.groupBy("because").agg(F.sort_array(F.collect_list(F.struct("less", "product"))).alias("best"))
+    return best.select("because", F.col("best.product").alias("products"), F.col("best.less").alias("less"))
+
+
+def _fresh_offers(asked: DataFrame, per_customer: int) -> DataFrame:
+    """The first ``per_customer`` companions of each row that aren't among the ``owned`` products."""
+    fresh = F.slice(F.array_except("products", "owned"), 1, per_customer)
+    offers = F.transform(fresh, lambda p: F.struct(F.element_at("less", F.array_position("products", p).cast("int")).alias("less"),
+                                                   p.alias("product")))
+    return asked.select("CustomerID", "because", F.inline(offers))
+
+
+def _best_offers(offers: DataFrame, per_customer: int) -> DataFrame:
+    """Each customer's ``per_customer`` best products, with the bought product that speaks most for each."""
+    best = offers.groupBy("CustomerID", "product").agg(F.min(F.struct("less", "because")).alias("best"))
+    order = Window.partitionBy("CustomerID").orderBy("best.less", "product")
+    ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_customer)
+    return ranked.select("CustomerID", "rank", "product", "best.less", "best.because")
+
+
+def product_recommendations(clean: DataFrame, per_customer: int = 5, min_support: int = 5,
+                            first: int = FIRST_COMPANIONS) -> DataFrame:
     """Products each customer never bought that go best with something they did buy.
 
     The confidence of an offer is the highest share, over the customer's
     products, of invoices with that product that also hold the offered one;
     ``because`` names that product.  Pairs on fewer than ``min_support``
-    invoices are ignored, and so are, before any pair is formed, products on
-    fewer invoices than that.
-
-    Of a product's companions, best first, a customer with n products can
-    need only the first n + ``per_customer``: at most n are owned already and
-    fewer than ``per_customer`` others may rank before an offer that is kept.
-    The rest are never joined, and the result is the same.
+    invoices are ignored.
+
+    Of a bought product's companions, best first, only the first
+    ``per_customer`` that the customer doesn't own can be offered.  They are
+    looked for among its ``first`` best companions.  Where these hold too few,
+    and the next one could still beat the customer's offers so far, all
+    companions are searched, so the result is exact.  Products are numbered in
+    the order of their names, and all of this works on numbers.
     """
+    checkpoint_root(clean.sparkSession)
     lines = clean.filter(
         F.col("Invoice").isNotNull() & F.col("Description").isNotNull() & ~F.col("StockCode").isin(*CHARGE_CODES)
+    ).select("CustomerID", "Invoice", F.col("Description").alias("name"))
+    numbers = distributed_row_number(lines.select("name").distinct().checkpoint(), [F.col("name")])
+    names = broadcast_checked(numbers.select("name", F.col("row_number").cast("int").alias("product")).checkpoint())
+    coded = lines.join(names, "name")
+    baskets = coded.groupBy("Invoice").agg(F.sort_array(F.collect_set("product")).alias("items")).select("items").checkpoint()
+    companions = _companions(baskets, min_support).checkpoint()
+    owned = coded.filter(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(F.collect_set("product").alias("owned")).checkpoint()
+
+    heads = companions.select(
+        "because", F.slice("products", 1, first).alias("products"), F.slice("less", 1, first).alias("less"),
+        F.when(F.size("less") > first, F.col("less")[first - 1]).alias("last"),
     )
-    items = lines.select("Invoice", F.col("Description").alias("product")).distinct()
-    common = items.groupBy("product").agg(F.count(F.lit(1)).alias("invoices")).filter(F.col("invoices") >= min_support)
-    baskets = items.join(common.select("product"), "product", "left_semi")
-    pairs = (
-        baskets.withColumnRenamed("product", "because").join(baskets, "Invoice").filter("because != product")
-        .groupBy("because", "product").agg(F.count(F.lit(1)).alias("support")).filter(F.col("support") >= min_support)
-        .join(common.withColumnRenamed("product", "because"), "because")
-        .select("because", "product", (100.0 * F.col("support") / F.col("invoices")).alias("confidence"))
+    asked = owned.select("CustomerID", "owned", F.explode("owned").alias("because")).join(broadcast_checked(heads), "because")
+    found = _best_offers(_fresh_offers(asked, per_customer), per_customer).checkpoint()
+    # The confidence that a further offer has to reach; none where a customer has too few offers.
+    reach = found.filter(F.col("rank") == per_customer).select("CustomerID", F.col("less").alias("reach"))
+    unsettled = (
+        asked.filter(F.col("last").isNotNull()).join(reach, "CustomerID", "left")
+        .filter(F.coalesce(F.col("last") <= F.col("reach"), F.lit(True)))
+        .filter(F.size(F.array_except("products", "owned")) < per_customer)
+        .select("CustomerID", "owned", "because")
     )
-    # One array per product, no longer than the catalogue.
-    companions = pairs.groupBy("because").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("confidence")).alias("less"), "product"))).alias("companions")
-    )
-    owned = lines.select("CustomerID", F.col("Description").alias("because")).distinct()
-    needed = owned.groupBy("CustomerID").agg((F.count(F.lit(1)) + per_customer).cast("int").alias("needed"))
-    offered = owned.join(needed, "CustomerID").join(companions, "because").select(
-        "CustomerID", "because", F.inline(F.slice("companions", F.lit(1), F.col("needed")))
-    )
-    offers = offered.groupBy("CustomerID", "product").agg(F.min(F.struct("less", "because")).alias("best"))
-    fresh = offers.join(owned.withColumnRenamed("because", "product"), ["CustomerID", "product"], "left_anti")
-    # A customer has at most one offer per product of the catalogue.
-    order = Window.partitionBy("CustomerID").orderBy("best.less", "product")
-    return (
-        fresh.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_customer)
-        .select("CustomerID", "rank", "product", (-F.col("best.less")).alias("confidence"), "best.because")
+    further = _fresh_offers(unsettled.join(companions, "because"), per_customer)
+    best = _best_offers(found.select("CustomerID", "because", "less", "product").unionByName(further), per_customer)
+    reasons = names.select(F.col("product").alias("because"), F.col("name").alias("_because"))
+    return best.join(names, "product").join(reasons, "because").select(
+        "CustomerID", "rank", F.col("name").alias("product"), (-F.col("less")).alias("confidence"), F.col("_because").alias("because")
     )

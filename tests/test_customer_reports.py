@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -38,3 +40,27 @@ def test_drift_of_three_requests(spark):
     got = {r.feature: tuple(r)[2:] for r in drift.feature_drift(new, old, ["v", "w"], "t").collect()}
     assert got["v"] == (3, 0, 0, pytest.approx(1 / 3))
     assert got["w"] == (3, 100, pytest.approx(100 / 3), None)
+
+
+def test_offers_beyond_the_first_companions(spark):
+    """Buyers who own the best companions of all their products still get the best of the rest."""
+    rng = random.Random(5)
+    lines = [(rng.randrange(40), f"i{i}", "1", f"p{int(rng.random() ** 2 * 14):02}") for i in range(150) for _ in range(6)]
+    clean = spark.createDataFrame(lines, "CustomerID long, Invoice string, StockCode string, Description string")
+    baskets, owned = defaultdict(set), defaultdict(set)
+    for customer, invoice, _, product in lines:
+        baskets[invoice].add(product)
+        owned[customer].add(product)
+    invoices = Counter(p for b in baskets.values() for p in b)
+    support = Counter((a, b) for basket in baskets.values() for a in basket for b in basket if a != b)
+    want = set()
+    for customer, have in owned.items():
+        best = {}
+        for (a, b), n in support.items():
+            if n >= 5 and a in have and b not in have:
+                best[b] = min(best.get(b, (0.0, "")), (-100.0 * n / invoices[a], a))
+        for rank, (b, (less, a)) in enumerate(sorted(best.items(), key=lambda o: (o[1][0], o[0]))[:5], 1):
+            want.add((customer, rank, b, -less, a))
+    assert len(want) > 12
+    for first in (1, 3, 50):
+        assert {tuple(r) for r in basket.product_recommendations(clean, first=first).collect()} == want
