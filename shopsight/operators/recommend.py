@@ -48,11 +48,9 @@ def neighbor_votes(
     """
     cats = rows.select(F.col(key).alias("_nid"), F.col(category_col).alias("category"))
     own = rows.select(F.col(key), F.col(category_col).alias("_own"))
-    votes = (
-        knn.join(cats, F.col("neighbor_id") == F.col("_nid"))
-        .groupBy(key, "category")
-        .agg(F.count(F.lit(1)).alias("votes"))
-    )
+    # Dealt by customer once: counting, ranking and the customer's own category need no other shuffle.
+    found = knn.join(cats, F.col("neighbor_id") == F.col("_nid")).select(key, "category").repartition(key)
+    votes = found.groupBy(key, "category").agg(F.count(F.lit(1)).alias("votes"))
     total = F.sum("votes").over(Window.partitionBy(key))
     counted = votes.withColumn("_all", total).join(own, key, "left")
     others = counted.filter(~F.col("category").eqNullSafe(F.col("_own")) & F.col("category").isNotNull())

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from shopsight.operators import basket, drift
+from shopsight.operators import basket, drift, recommend
 from shopsight.plans import churn
 from shopsight.plans import transactions as tx
 from tests.oracle import assert_same_rows
@@ -64,3 +64,13 @@ def test_offers_beyond_the_first_companions(spark):
     assert len(want) > 12
     for first in (1, 3, 50):
         assert {tuple(r) for r in basket.product_recommendations(clean, first=first).collect()} == want
+
+
+def test_votes_are_dealt_by_customer_once(spark, capsys):
+    rows = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(6)], "CustomerID long, PreferedOrderCat string")
+    near = spark.createDataFrame([(i, (i + n) % 6) for i in range(6) for n in (1, 2, 3)], "CustomerID long, neighbor_id long")
+    votes = recommend.neighbor_votes(near, rows)
+    assert {tuple(r) for r in votes.collect()} == {(i, 1, "ba"[i % 2], 2, 66.7) for i in range(6)}
+    votes.explain()
+    assert "hashpartitioning(CustomerID" in (plan := capsys.readouterr().out) and ", category" not in "".join(
+        line.split("hashpartitioning")[1] for line in plan.splitlines() if "hashpartitioning" in line)
