@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from shopsight.operators import churn, neighbors
+from shopsight.operators import churn, cluster_quality, neighbors
 
 
 def _rows(spark, xs):
@@ -93,3 +93,16 @@ def test_linear_models_use_several_tasks(spark, monkeypatch):
     model = churn.fit_model("logistic", rows, ["a", "b"])
     assert tasks == [4]
     assert model.probability(rows).filter("(probability > 0.5) = (Churn = 1)").count() > 380
+
+
+def test_labellings_share_one_pass_over_the_distances(spark, monkeypatch):
+    passes, join = [], neighbors.block_join
+    monkeypatch.setattr(neighbors, "block_join", lambda *a, **kw: passes.append(1) or join(*a, **kw))
+    x = np.random.default_rng(12).normal(size=(60, 2))
+    rows = spark.createDataFrame([(x[i].tolist(), i % 2, i % 3 - 1, i % 5, 0) for i in range(60)],
+                                 "features array<double>, a int, b int, c int, d int").cache()
+    got = {r.model: r for r in cluster_quality.compare_clusterings(rows, {"A": "a", "B": "b", "C": "c", "D": "d"}).collect()}
+    assert passes == [1]
+    assert [got[m].n_clusters for m in "ABCD"] == [2, 2, 5, 1] and got["D"].silhouette is None
+    for model, label in (("A", "a"), ("B", "b"), ("C", "c")):
+        assert got[model].silhouette == cluster_quality.silhouette(rows, label).first().silhouette
