@@ -276,3 +276,15 @@ def test_ward_tree_joins_every_group_once(spark, limit):
 def test_ward_tree_of_few_equal_rows(spark):
     steps = clustering.ward_tree(_points(spark, np.zeros((3, 2)))).collect()
     assert [tuple(s) for s in steps] == [(1, steps[0].left, steps[0].right, 0.0, 2), (2, steps[1].left, 3, 0.0, 3)]
+
+
+def test_summaries_are_fitted_on_cells_and_hold_every_row(spark, monkeypatch):
+    fitted, fit = [], clustering.fit_kmeans
+    monkeypatch.setattr(clustering, "fit_kmeans", lambda rows, *a, **kw: fitted.append(rows.count()) or fit(rows, *a, **kw))
+    x = np.random.default_rng(3).normal(size=(3000, 2))
+    rows = spark.createDataFrame([(i, x[i].tolist()) for i in range(3000)], "CustomerID long, features array<double>").cache()
+    tree = clustering.ward_tree(rows, exact_limit=100, summaries=40).collect()
+    assert 40 < fitted[0] < 2500
+    assert tree[-1].size == 3000
+    exact = sorted(m[0] for m in clustering.ward_merges(x, np.ones(3000)))[-14:]
+    assert sum(r.height**2 for r in tree) == pytest.approx(2 * sum(exact), rel=0.05)
